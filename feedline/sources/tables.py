@@ -66,3 +66,16 @@ def run_load_time(spark: SparkSession, tables_dir: str) -> dt.datetime:
     maxima = [staged_feed(spark, tables_dir, f).agg(F.max("batch_date").alias("d")) for f in FEEDS]
     newest = maxima[0].unionByName(maxima[1]).unionByName(maxima[2]).agg(F.max("d")).first()[0]
     return dt.datetime.combine(newest + dt.timedelta(days=1), dt.time())
+
+
+def read_dimension(spark: SparkSession, tables_dir: str, name: str, limit: int | None = None) -> tuple[DataFrame, int]:
+    """A dimension table and its checked size: the row count, or ``limit + 1`` when larger.
+
+    The size decides whether joins may broadcast it (see
+    :func:`feedline.operators.broadcast.small_side`).
+    """
+    from feedline.operators.broadcast import BROADCAST_ROW_LIMIT
+
+    limit = BROADCAST_ROW_LIMIT if limit is None else limit
+    df = read_table(spark, tables_dir, name)
+    return df, df.limit(limit + 1).count()
