@@ -43,6 +43,25 @@ def _reason(cond: Column, name: str) -> Column:
     return F.when(cond, F.lit(name))
 
 
+def _any(conds: Sequence[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out | c
+    return out
+
+
+def left_join_non_null(df: DataFrame, other: DataFrame, on: Sequence[str], key: str) -> DataFrame:
+    """``df`` left-joined to ``other`` on ``on``, with NULL-``key`` rows kept out of the join.
+
+    A NULL key matches nothing, yet all NULL keys would hash to one shuffle partition;
+    those rows bypass the join and get NULL for ``other``'s columns instead.
+    """
+    extra = [(c, t) for c, t in other.dtypes if c not in on]
+    matched = df.where(F.col(key).isNotNull()).join(other, list(on), "left")
+    bypass = df.where(F.col(key).isNull()).select("*", *[F.lit(None).cast(t).alias(c) for c, t in extra])
+    return matched.unionByName(bypass)
+
+
 def with_reasons(
     df: DataFrame,
     required: Sequence[str],
@@ -61,11 +80,9 @@ def with_reasons(
     cols = df.columns
     base = df.withColumn("_rid", F.monotonically_increasing_id())
     work = base
-    reasons = [
-        _reason(F.greatest(*[F.col(c).isNull() for c in required]) if len(required) > 1 else F.col(required[0]).isNull(), "required"),
-    ]
+    reasons = [_reason(_any([F.col(c).isNull() for c in required]), "required")]
     if limits:
-        reasons.append(_reason(F.greatest(*[F.coalesce(too_long(F.col(c), n), F.lit(False)) for c, n in limits]) if len(limits) > 1 else F.coalesce(too_long(F.col(limits[0][0]), limits[0][1]), F.lit(False)), "length"))
+        reasons.append(_reason(_any([F.coalesce(too_long(F.col(c), n), F.lit(False)) for c, n in limits]), "length"))
     if amount is not None:
         reasons.append(_reason(amount_violation(F.col(amount)), "amount"))
     for i, check in enumerate(parent_checks):
@@ -78,10 +95,10 @@ def with_reasons(
         reasons.append(_reason(F.col(check.column).isNotNull() & F.col(flag).isNull(), "orphan"))
     if key is not None:
         clashes = distinct_rows_per_key(df, key)
-        work = work.join(clashes, ["batch_date", key], "left")
+        work = left_join_non_null(work, clashes, ["batch_date", key], key)
         reasons.append(_reason(F.coalesce(F.col("_key_clash"), F.lit(False)), "key"))
         if first_days is not None:
-            work = work.join(first_days, key, "left")
+            work = left_join_non_null(work, first_days, [key], key)
             reasons.append(_reason(F.col("_first_day") < F.col("batch_date"), "earlier"))
     if repeats:
         firsts = base.groupBy(*cols).agg(F.min("_rid").alias("_rid")).withColumn("_first_copy", F.lit(True))

@@ -87,7 +87,8 @@ def batch_writer(spark: SparkSession, feed: str, out: str) -> Callable[[DataFram
             )
             if feed == USERS:
                 previous = spark.read.parquet(served_path(out, batch_id - 1 if batch_id > 0 else SERVED_SEED))
-                fresh = spark.read.parquet(f"{out}/staged/stream_batch={batch_id}").select(*PROFILE_COLUMNS, "batch_date")
+                fresh = spark.read.schema(_staged_ddl(feed)).parquet(f"{out}/staged/stream_batch={batch_id}")
+                fresh = fresh.select(*PROFILE_COLUMNS, "batch_date")
                 current_versions(previous.unionByName(fresh)).write.mode("overwrite").parquet(served_path(out, batch_id))
                 _log_version(spark, out, batch_id)
         finally:
@@ -148,10 +149,15 @@ def run_ingest(
     return query
 
 
+def _staged_ddl(feed: str, with_batch: bool = False) -> str:
+    types = dict(FEED_SPECS[feed].landing)
+    cols = ", ".join(f"`{c}` {types[c]}" for c in STAGED_COLUMNS[feed])
+    return cols + ", source_file string" + (", stream_batch bigint" if with_batch else "") + ", batch_date date"
+
+
 def staged_output(spark: SparkSession, out: str, feed: str) -> DataFrame:
     """All rows the ingest staged so far (empty when no batch ran)."""
-    types = dict(FEED_SPECS[feed].landing)
-    ddl = ", ".join(f"`{c}` {types[c]}" for c in STAGED_COLUMNS[feed]) + ", source_file string, stream_batch bigint, batch_date date"
+    ddl = _staged_ddl(feed, with_batch=True)
     if not _exists(spark, f"{out}/staged"):
         return spark.createDataFrame([], ddl)
     return spark.read.schema(ddl).parquet(f"{out}/staged")

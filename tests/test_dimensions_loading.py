@@ -39,6 +39,7 @@ LINES = "path string, line_no int, line string"
 
 
 def test_lookup_file_rejects_a_code_with_two_labels(spark):
+    # Lookup lines made up for the test; code 1 is given two labels on purpose.
     rows = [("m.tsv", 1, "code\tlabel"), ("m.tsv", 2, "1\tMale"), ("m.tsv", 3, "1\tMale"), ("m.tsv", 4, "1\tman")]
     with pytest.raises(LookupConflict):
         parse_code_file(spark.createDataFrame(rows, LINES), "m.tsv")
