@@ -96,3 +96,12 @@ def parse_amount(amount: Column) -> Column:
 def amount_violation(amount: Column) -> Column:
     """True for non-NULL money text that fails to parse or to fit ``DECIMAL(12,2)``."""
     return amount.isNotNull() & ~amount_fits(amount)
+
+
+def ntz_literal(value) -> Column:
+    """A zone-free timestamp literal of a naive ``datetime``.
+
+    Built from its text, so neither the Python process's nor the session's time zone
+    takes part (a plain ``lit(datetime)`` is a zoned instant).
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
