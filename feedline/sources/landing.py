@@ -39,6 +39,27 @@ def feed_lines(lines: DataFrame, feed: str | None = None, day: dt.date | None =
     return out
 
 
+def landing_file_paths(spark, area: str) -> DataFrame:
+    """``(path)`` of every ``.csv`` file below ``<area>/landing/``, listed by Spark.
+
+    Only file paths are selected, so no file content is read; paths are given relative
+    to ``area`` (``landing/<feed>/<day>/<name>``), ready for :func:`feed_lines`.
+    """
+    listed = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.csv")
+        .load(f"{area.rstrip('/')}/landing")
+        .select("path")
+    )
+    return listed.select(F.regexp_extract("path", r"(landing/.*)$", 1).alias("path"))
+
+
+def folders_of_files(paths: DataFrame) -> DataFrame:
+    """Distinct ``(feed, batch_date)`` feed folders of a list of file paths."""
+    return feed_lines(paths).select("feed", "batch_date").distinct()
+
+
 def feed_folders(lines: DataFrame) -> DataFrame:
     """Distinct ``(feed, batch_date)`` folders holding at least one ``.csv`` line."""
     return feed_lines(lines).select("feed", "batch_date").distinct()

@@ -24,15 +24,18 @@ def read_tsv_typed(spark: SparkSession, path: str, ddl: str, with_day: bool = Tr
 
     With ``with_day``, ``batch_date`` is taken from each file's folder name.
     """
-    df = spark.read.schema(ddl).csv(
-        path,
-        sep="\t",
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        pathGlobFilter="*.csv",
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSS]",
-        dateFormat="yyyy-MM-dd",
+    df = (
+        spark.read.schema(ddl)
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSS]")
+        .csv(
+            path,
+            sep="\t",
+            header=True,
+            enforceSchema=False,
+            mode="FAILFAST",
+            pathGlobFilter="*.csv",
+            dateFormat="yyyy-MM-dd",
+        )
     )
     if with_day:
         df = df.withColumn("batch_date", landing_day(F.col("_metadata.file_path")))
