@@ -76,3 +76,38 @@ def redeliveries(df: DataFrame, key: str, status: str) -> DataFrame:
             F.array_sort("_last").alias("last_statuses"),
         )
     )
+
+
+def late_rows(df: DataFrame, feed: str, event_time: str) -> DataFrame:
+    """Per day, rows whose event time falls on an earlier day than their batch.
+
+    ``late_rows`` counts them and ``max_lag_days`` is the largest gap in days. Days
+    without late rows are not listed; rows without an event time are ignored.
+    """
+    lag = F.datediff(F.col("batch_date"), F.to_date(event_time))
+    return (
+        df.where(lag > 0)
+        .groupBy("batch_date")
+        .agg(F.count(F.lit(1)).alias("late_rows"), F.max(lag).alias("max_lag_days"))
+        .select(F.lit(feed).alias("feed"), "batch_date", "late_rows", "max_lag_days")
+    )
+
+
+def merchant_volume(payments: DataFrame, merchants: DataFrame, merchant_rows: int) -> DataFrame:
+    """Payments and money per day and merchant app, flagging apps of the merchant dimension.
+
+    Money sums only amounts that parse and fit; ``unparsed`` counts the others. Counts are
+    combined map-side per (day, app), so a hot merchant costs one row per task.
+    """
+    from feedline.functions.parsing import parse_amount
+    from feedline.operators.broadcast import small_side
+
+    known = small_side(merchants.select("appId").distinct(), known_rows=merchant_rows).withColumn("known", F.lit(True))
+    per_app = payments.groupBy("batch_date", "appId").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum(parse_amount(F.col("amount"))).cast("decimal(22,2)").alias("amount"),
+        F.count(F.when(parse_amount(F.col("amount")).isNull(), 1)).alias("unparsed"),
+    )
+    return per_app.join(known, "appId", "left").select(
+        "batch_date", "appId", "payments", "amount", "unparsed", F.coalesce("known", F.lit(False)).alias("known")
+    )

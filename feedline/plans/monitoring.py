@@ -50,3 +50,18 @@ def expired_campaign_redemptions(spark: SparkSession, tables_dir: str) -> DataFr
     return R.expired_redemptions(read_table(spark, tables_dir, "voucher_uses"), campaigns, rows).select(
         "campaignID", "uses", "after_expiry", "before_start"
     )
+
+
+EVENT_TIME = {"users": "updatedTime", "promotions": "time", "transactions": "transactionTime"}
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per feed and day whose event time lies on an earlier day than their batch, with
+    the largest lag: the late data each daily load has to place by time, not by arrival."""
+    return _union([M.late_rows(staged_feed(spark, tables_dir, f), f, EVENT_TIME[f]) for f in FEEDS])
+
+
+def merchant_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments and money per day and merchant app, known merchants against unknown ones."""
+    merchants, rows = read_dimension(spark, tables_dir, "merchant_apps")
+    return M.merchant_volume(read_table(spark, tables_dir, "payments"), merchants, rows)

@@ -14,6 +14,8 @@ MONITORING = [
     "payment_redeliveries",
     "voucher_user_coverage",
     "expired_campaign_redemptions",
+    "late_arrivals",
+    "merchant_daily_volume",
 ]
 CHECKS = ["required_violations", "key_violations", "orphan_rows", "domain_violations", "quarantine_split"]
 
