@@ -118,6 +118,18 @@ def distinct_rows_per_key(df: DataFrame, key: str, days: Sequence[str] = ("batch
     )
 
 
-def earlier_keys(staged: DataFrame, key: str) -> DataFrame:
-    """First day of every key in the staged history (for 'already loaded earlier' checks)."""
-    return staged.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("batch_date").alias("_first_day"))
+def earlier_keys(staged: DataFrame, key: str, batch: DataFrame | None = None) -> DataFrame:
+    """First day in the staged history of each key (for 'already present earlier' checks).
+
+    With ``batch``, only the keys occurring in the batch are looked up, and only history
+    days before the batch's newest day are read (a later day can never be earlier): the
+    history is semi-joined to the batch's distinct keys before it is aggregated, so the
+    shuffle carries the batch's keys, not the whole history's, and Spark can prune the
+    history scan with a runtime filter built from the batch keys.
+    """
+    history = staged.where(F.col(key).isNotNull())
+    if batch is not None:
+        newest = batch.agg(F.max("batch_date")).first()[0]
+        keys = batch.where(F.col(key).isNotNull()).select(key).distinct()
+        history = history.where(F.col("batch_date") < F.lit(newest)).join(keys, key, "left_semi")
+    return history.groupBy(key).agg(F.min("batch_date").alias("_first_day"))

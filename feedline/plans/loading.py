@@ -131,7 +131,7 @@ def check_promotions(spark: SparkSession, tables_dir: str, rows: DataFrame, load
         limits=spec.limits,
         parent_checks=[ParentCheck("campaignID", campaigns.select("campaignID"), campaign_rows)],
         key=spec.key,
-        first_days=earlier_keys(staged_feed(spark, tables_dir, PROMOTIONS), spec.key),
+        first_days=earlier_keys(staged_feed(spark, tables_dir, PROMOTIONS), spec.key, rows),
     )
     return _judged_target(judged, PROMOTIONS, load_time)
 
@@ -142,7 +142,7 @@ def check_transactions(spark: SparkSession, tables_dir: str, rows: DataFrame, lo
     The reasons of :func:`feedline.plans.checks.quarantine_split`, plus ``earlier`` for a
     payment id already delivered on an earlier day. Unknown merchant apps load.
     """
-    first = earlier_keys(staged_feed(spark, tables_dir, TRANSACTIONS), "transId")
+    first = earlier_keys(staged_feed(spark, tables_dir, TRANSACTIONS), "transId", rows)
     judged = transaction_reasons(spark, tables_dir, rows, first_days=first)
     return _judged_target(judged, TRANSACTIONS, load_time, AMOUNT_PARSERS)
 
