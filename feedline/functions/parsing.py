@@ -15,9 +15,12 @@ TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_space(c: Column) -> Column:
-    """Remove surrounding white space (blanks, tabs, carriage returns)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove surrounding white space (blanks, tabs, line breaks, form feeds)."""
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def empty_to_null(c: Column) -> Column:

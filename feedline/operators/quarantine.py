@@ -51,15 +51,20 @@ def _any(conds: Sequence[Column]) -> Column:
 
 
 def left_join_non_null(df: DataFrame, other: DataFrame, on: Sequence[str], key: str) -> DataFrame:
-    """``df`` left-joined to ``other`` on ``on``, with NULL-``key`` rows kept out of the join.
+    """``df`` left-joined to ``other`` on ``on``; rows with a NULL ``key`` match nothing.
 
-    A NULL key matches nothing, yet all NULL keys would hash to one shuffle partition;
-    those rows bypass the join and get NULL for ``other``'s columns instead.
+    All NULL keys would hash to one shuffle partition. Instead, the join key of a NULL
+    row is replaced by a value no row of ``other`` can carry - the row's id, tagged - so
+    those rows spread evenly and still find no partner, in the same single join.
+    ``df`` must carry the row id ``_rid``.
     """
-    extra = [(c, t) for c, t in other.dtypes if c not in on]
-    matched = df.where(F.col(key).isNotNull()).join(other, list(on), "left")
-    bypass = df.where(F.col(key).isNull()).select("*", *[F.lit(None).cast(t).alias(c) for c, t in extra])
-    return matched.unionByName(bypass)
+    salted = F.when(F.col(key).isNull(), F.concat(F.lit("\u0000"), F.col("_rid").cast("string"))).otherwise(
+        F.col(key).cast("string")
+    )
+    left = df.withColumn("_jk", salted)
+    right = other.withColumn("_jk", F.col(key).cast("string")).drop(key)
+    rest = [c for c in on if c != key]
+    return left.join(right, [*rest, "_jk"], "left").drop("_jk")
 
 
 def with_reasons(

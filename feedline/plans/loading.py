@@ -25,7 +25,7 @@ from feedline.operators.integrity import earlier_keys
 from feedline.operators.latest import latest_per_key
 from feedline.operators.lookup import code_lookup, decode
 from feedline.operators.merchants import known_merchants, padded_merchants
-from feedline.operators.quarantine import ParentCheck, left_join_non_null, with_reasons
+from feedline.operators.quarantine import ParentCheck, with_reasons
 from feedline.plans.checks import transaction_reasons
 from feedline.plans.ledger import pending_staged_days
 from feedline.session import new_work_dir
@@ -101,7 +101,8 @@ def check_users(spark: SparkSession, tables_dir: str, rows: DataFrame, load_time
         .where(F.col("_n") >= 2)
         .select("batch_date", "userid", F.lit(True).alias("_tie"))
     )
-    flagged = left_join_non_null(newest, ties, ["batch_date", "userid"], "userid")
+    # Ties are few (newest rows only), so a plain join; NULL users already fail 'required'.
+    flagged = newest.join(ties, ["batch_date", "userid"], "left")
     judged = with_reasons(
         flagged,
         required=FEED_SPECS[USERS].required,
