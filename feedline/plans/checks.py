@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.operators import integrity as I
-from feedline.operators.broadcast import small_side
 from feedline.operators.lookup import code_lookup
 from feedline.operators.quarantine import ParentCheck, with_reasons
 from feedline.session import new_work_dir

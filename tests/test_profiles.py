@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedline.operators import latest as L
 from feedline.plans import profiles, reference_sql
