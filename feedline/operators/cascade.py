@@ -3,8 +3,9 @@
 Parquet tables have no row-level ``DELETE`` or ``UPDATE``; a cascade is a set of
 transformations whose results are written to new locations, never over the tables
 being read. The keys to delete or rename are a parameter of the job, so their number is
-known before anything runs; every join against them is a broadcast of at most that many
-keys, and the tables themselves are never shuffled.
+known before anything runs; every join against them (or against the subset of them a
+table actually holds) is a broadcast of at most that many keys, and the tables
+themselves are never shuffled.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedline.operators.broadcast import small_side
 from feedline.operators.cascade import check_rename, key_set, present_keys, rename_keys, renamed_keys, split_by_keys
 from feedline.plans.profiles import one_per_key
 from feedline.session import new_work_dir
@@ -105,7 +106,7 @@ def cascade_update(
     rename_keys(read_table(spark, tables_dir, "voucher_uses"), "campaignID", m).write.mode("overwrite").parquet(f"{work_dir}/voucher_uses")
     new_campaigns = spark.read.parquet(f"{work_dir}/campaigns").select("campaignID").distinct().withColumn("known", F.lit(True))
     uses = spark.read.parquet(f"{work_dir}/voucher_uses").groupBy("campaignID").agg(F.count(F.lit(1)).alias("uses"))
-    return uses.join(F.broadcast(new_campaigns), "campaignID", "left").select(
+    return uses.join(small_side(new_campaigns), "campaignID", "left").select(
         "campaignID", "uses", F.coalesce("known", F.lit(False)).alias("known")
     )
 
