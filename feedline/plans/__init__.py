@@ -8,7 +8,7 @@ write put their output under a fresh folder below ``spark.checkpoint.dir`` unles
 ``work_dir``, and return what they wrote, read back.
 
 Where a job's result can be stated in SQL, the statement sits beside the module as
-``<job>.sql`` (see :func:`reference_sql`); the tests run it with DuckDB over the same
+``<job>.sql`` (see :func:`job_sql`); the tests run it with DuckDB over the same
 tables and compare.
 """
 
@@ -17,12 +17,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def job_sql(name: str) -> str:
     """The SQL statement, beside the job's module, that states the result of job ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def job_sql_names() -> list[str]:
     return sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__package__).iterdir()

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from feedline.plans import dimensions, loading, reference_sql
+from feedline.plans import dimensions, loading, job_sql
 from feedline.sources.lookups import MalformedFile, parse_code_file, parse_merchant_file
 from feedline.operators.lookup import LookupConflict
 from tests.oracle import assert_same_rows
@@ -27,12 +27,12 @@ LOADING = [
 
 @pytest.mark.parametrize("name", DIMENSIONS)
 def test_dimensions_match_sql(spark, tables_dir, name):
-    assert_same_rows(getattr(dimensions, name)(spark, tables_dir), reference_sql(name), tables_dir)
+    assert_same_rows(getattr(dimensions, name)(spark, tables_dir), job_sql(name), tables_dir)
 
 
 @pytest.mark.parametrize("name", LOADING)
 def test_loading_matches_sql(spark, tables_dir, name):
-    assert_same_rows(getattr(loading, name)(spark, tables_dir), reference_sql(name), tables_dir)
+    assert_same_rows(getattr(loading, name)(spark, tables_dir), job_sql(name), tables_dir)
 
 
 LINES = "path string, line_no int, line string"

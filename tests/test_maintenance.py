@@ -7,13 +7,13 @@ import datetime as dt
 import pytest
 
 from feedline.operators.cascade import KeyViolation
-from feedline.plans import maintenance, reference_sql
+from feedline.plans import maintenance, job_sql
 from tests.oracle import assert_same_rows, duckdb_rows
 
 
 @pytest.mark.parametrize("name", ["cascade_delete", "cascade_update", "upsert_current_profiles"])
 def test_maintenance_matches_sql(spark, tables_dir, name):
-    assert_same_rows(getattr(maintenance, name)(spark, tables_dir), reference_sql(name), tables_dir)
+    assert_same_rows(getattr(maintenance, name)(spark, tables_dir), job_sql(name), tables_dir)
 
 
 def test_cascade_delete_follows_every_edge(spark, tables_dir, work_dir):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedline.plans import checks, monitoring, reference_sql
+from feedline.plans import checks, monitoring, job_sql
 from tests.oracle import assert_same_rows, duckdb_rows
 
 MONITORING = [
@@ -21,12 +21,12 @@ CHECKS = ["required_violations", "key_violations", "orphan_rows", "domain_violat
 
 @pytest.mark.parametrize("name", MONITORING)
 def test_monitoring_matches_sql(spark, tables_dir, name):
-    assert_same_rows(getattr(monitoring, name)(spark, tables_dir), reference_sql(name), tables_dir)
+    assert_same_rows(getattr(monitoring, name)(spark, tables_dir), job_sql(name), tables_dir)
 
 
 @pytest.mark.parametrize("name", CHECKS)
 def test_checks_match_sql(spark, tables_dir, name):
-    assert_same_rows(getattr(checks, name)(spark, tables_dir), reference_sql(name), tables_dir)
+    assert_same_rows(getattr(checks, name)(spark, tables_dir), job_sql(name), tables_dir)
 
 
 def test_distinct_users_estimate_within_bound(spark, tables_dir):

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from feedline.operators import latest as L
-from feedline.plans import profiles, reference_sql
+from feedline.plans import profiles, job_sql
 from tests.oracle import assert_same_rows
 
 JOBS = [
@@ -28,7 +28,7 @@ JOBS = [
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_sql(spark, tables_dir, name):
     df = getattr(profiles, name)(spark, tables_dir)
-    assert_same_rows(df, reference_sql(name), tables_dir)
+    assert_same_rows(df, job_sql(name), tables_dir)
 
 
 SCHEMA = "userid bigint, birthdate date, profileLevel int, gender int, updatedTime timestamp_ntz, batch_date date, source_file string"
