@@ -91,7 +91,7 @@ def quarantine_split(
     payments = read_table(spark, tables_dir, "payments")
     day = day or latest_batch_date(payments)
     work_dir = work_dir or new_work_dir(spark, "quarantine_split")
-    judged = transaction_reasons(spark, tables_dir, feed_day(payments, day))
-    judged.write.mode("overwrite").partitionBy("accepted").parquet(f"{work_dir}/outcome")
+    verdicts = transaction_reasons(spark, tables_dir, feed_day(payments, day))
+    verdicts.write.mode("overwrite").partitionBy("accepted").parquet(f"{work_dir}/outcome")
     stored = spark.read.parquet(f"{work_dir}/outcome")
     return stored.select("transId", "source_file", F.col("accepted").cast("boolean").alias("accepted"), "reasons")

@@ -14,7 +14,7 @@ users_ties AS (
     SELECT batch_date, userid FROM users_newest WHERE userid IS NOT NULL
     GROUP BY batch_date, userid HAVING count(*) >= 2
 ),
-users_judged AS (
+users_verdicts AS (
     SELECT n.*, (n.userid IS NOT NULL AND n.updatedTime IS NOT NULL
             AND NOT EXISTS (SELECT 1 FROM users_ties t WHERE t.batch_date = n.batch_date AND t.userid = n.userid)
             AND (n.profileLevel IS NULL OR n.profileLevel IN (SELECT code FROM code_labels WHERE lookup = 'profile_level'))
@@ -27,7 +27,7 @@ users_written AS (
             SELECT max(batch_date) AS d FROM profile_updates
             UNION ALL SELECT max(batch_date) FROM voucher_uses
             UNION ALL SELECT max(batch_date) FROM payments)) AS TIMESTAMP) AS modifiedDate, j.batch_date
-    FROM users_judged j
+    FROM users_verdicts j
     LEFT JOIN (SELECT DISTINCT code, label FROM code_labels WHERE lookup = 'gender') g ON j.gender = g.code
     WHERE j.accepted
 ),
@@ -45,7 +45,7 @@ promotions_versions AS (
 promotions_first AS (
     SELECT voucherCode, min(batch_date) AS first_day FROM voucher_uses WHERE voucherCode IS NOT NULL GROUP BY voucherCode
 ),
-promotions_judged AS (
+promotions_verdicts AS (
     SELECT n.*, (n.voucherCode IS NOT NULL AND n.userid IS NOT NULL AND n.status IS NOT NULL AND n.campaignID IS NOT NULL
             AND n.time IS NOT NULL AND length(n.voucherCode) <= 64 AND length(n.status) <= 32
             AND n.campaignID IN (SELECT campaignID FROM campaigns)
@@ -59,7 +59,7 @@ promotions_written AS (
             SELECT max(batch_date) AS d FROM profile_updates
             UNION ALL SELECT max(batch_date) FROM voucher_uses
             UNION ALL SELECT max(batch_date) FROM payments)) AS TIMESTAMP) AS modifiedDate, batch_date
-    FROM promotions_judged WHERE accepted
+    FROM promotions_verdicts WHERE accepted
 ),
 transactions_days AS (
     SELECT * FROM payments WHERE batch_date IN ((SELECT max(batch_date) FROM payments))
@@ -79,7 +79,7 @@ transactions_first AS (
 transactions_money AS (
     SELECT n.*, CASE WHEN regexp_full_match(regexp_replace(n.amount, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN round(TRY_CAST(regexp_replace(n.amount, '^\s+|\s+$', '', 'g') AS DECIMAL(38, 18)), 2) END AS money FROM transactions_numbered n
 ),
-transactions_judged AS (
+transactions_verdicts AS (
     SELECT n.*, (n.transId IS NOT NULL AND n.transStatus IS NOT NULL AND n.userid IS NOT NULL AND n.transactionTime IS NOT NULL
             AND n.appId IS NOT NULL AND n.transType IS NOT NULL AND n.amount IS NOT NULL AND length(n.transId) <= 64
             AND n.money IS NOT NULL AND abs(n.money) < 10000000000
@@ -95,14 +95,14 @@ transactions_written AS (
             SELECT max(batch_date) AS d FROM profile_updates
             UNION ALL SELECT max(batch_date) FROM voucher_uses
             UNION ALL SELECT max(batch_date) FROM payments)) AS TIMESTAMP) AS modifiedDate, batch_date
-    FROM transactions_judged WHERE accepted
+    FROM transactions_verdicts WHERE accepted
 )
 SELECT 'promotions' AS feed, (SELECT max(batch_date) FROM voucher_uses) AS batch_date,
        count(*) FILTER (WHERE accepted) AS written, count(*) FILTER (WHERE NOT accepted) AS quarantined
-FROM promotions_judged
+FROM promotions_verdicts
 UNION ALL
 SELECT 'users', (SELECT max(batch_date) FROM profile_updates), count(*) FILTER (WHERE accepted), count(*) FILTER (WHERE NOT accepted)
-FROM users_judged
+FROM users_verdicts
 UNION ALL
 SELECT 'transactions', (SELECT max(batch_date) FROM payments), count(*) FILTER (WHERE accepted), count(*) FILTER (WHERE NOT accepted)
-FROM transactions_judged
+FROM transactions_verdicts

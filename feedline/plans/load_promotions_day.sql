@@ -13,7 +13,7 @@ promotions_versions AS (
 promotions_first AS (
     SELECT voucherCode, min(batch_date) AS first_day FROM voucher_uses WHERE voucherCode IS NOT NULL GROUP BY voucherCode
 ),
-promotions_judged AS (
+promotions_verdicts AS (
     SELECT n.*, (n.voucherCode IS NOT NULL AND n.userid IS NOT NULL AND n.status IS NOT NULL AND n.campaignID IS NOT NULL
             AND n.time IS NOT NULL AND length(n.voucherCode) <= 64 AND length(n.status) <= 32
             AND n.campaignID IN (SELECT campaignID FROM campaigns)
@@ -27,6 +27,6 @@ promotions_written AS (
             SELECT max(batch_date) AS d FROM profile_updates
             UNION ALL SELECT max(batch_date) FROM voucher_uses
             UNION ALL SELECT max(batch_date) FROM payments)) AS TIMESTAMP) AS modifiedDate, batch_date
-    FROM promotions_judged WHERE accepted
+    FROM promotions_verdicts WHERE accepted
 )
 SELECT voucherCode, userid, status, campaignID, time, modifiedDate FROM promotions_written

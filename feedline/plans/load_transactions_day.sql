@@ -17,7 +17,7 @@ transactions_first AS (
 transactions_money AS (
     SELECT n.*, CASE WHEN regexp_full_match(regexp_replace(n.amount, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN round(TRY_CAST(regexp_replace(n.amount, '^\s+|\s+$', '', 'g') AS DECIMAL(38, 18)), 2) END AS money FROM transactions_numbered n
 ),
-transactions_judged AS (
+transactions_verdicts AS (
     SELECT n.*, (n.transId IS NOT NULL AND n.transStatus IS NOT NULL AND n.userid IS NOT NULL AND n.transactionTime IS NOT NULL
             AND n.appId IS NOT NULL AND n.transType IS NOT NULL AND n.amount IS NOT NULL AND length(n.transId) <= 64
             AND n.money IS NOT NULL AND abs(n.money) < 10000000000
@@ -33,6 +33,6 @@ transactions_written AS (
             SELECT max(batch_date) AS d FROM profile_updates
             UNION ALL SELECT max(batch_date) FROM voucher_uses
             UNION ALL SELECT max(batch_date) FROM payments)) AS TIMESTAMP) AS modifiedDate, batch_date
-    FROM transactions_judged WHERE accepted
+    FROM transactions_verdicts WHERE accepted
 )
 SELECT transId, transStatus, userid, transactionTime, appId, transType, amount, pmcId, modifiedDate FROM transactions_written

@@ -14,7 +14,7 @@ users_ties AS (
     SELECT batch_date, userid FROM users_newest WHERE userid IS NOT NULL
     GROUP BY batch_date, userid HAVING count(*) >= 2
 ),
-users_judged AS (
+users_verdicts AS (
     SELECT n.*, (n.userid IS NOT NULL AND n.updatedTime IS NOT NULL
             AND NOT EXISTS (SELECT 1 FROM users_ties t WHERE t.batch_date = n.batch_date AND t.userid = n.userid)
             AND (n.profileLevel IS NULL OR n.profileLevel IN (SELECT code FROM code_labels WHERE lookup = 'profile_level'))
@@ -27,7 +27,7 @@ users_written AS (
             SELECT max(batch_date) AS d FROM profile_updates
             UNION ALL SELECT max(batch_date) FROM voucher_uses
             UNION ALL SELECT max(batch_date) FROM payments)) AS TIMESTAMP) AS modifiedDate, j.batch_date
-    FROM users_judged j
+    FROM users_verdicts j
     LEFT JOIN (SELECT DISTINCT code, label FROM code_labels WHERE lookup = 'gender') g ON j.gender = g.code
     WHERE j.accepted
 )

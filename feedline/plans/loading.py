@@ -1,6 +1,6 @@
 """Daily loads of the three feeds into typed target tables, and the incremental job.
 
-A load runs in two phases. The *check* phase judges every staged row of the days being
+A load runs in two phases. The *check* phase checks every staged row of the days being
 loaded - conformed to the target types, with its quarantine reasons - and writes that
 verdict to ``<target>/_checked/<feed>``. The *publish* phase then writes the accepted rows
 to ``<target>/<table>`` and the rest to ``<target>/_quarantine/<feed>``, both partitioned
@@ -103,18 +103,18 @@ def check_users(spark: SparkSession, tables_dir: str, rows: DataFrame, load_time
     )
     # Ties are few (newest rows only), so a plain join; NULL users already fail 'required'.
     flagged = newest.join(ties, ["batch_date", "userid"], "left")
-    judged = with_reasons(
+    verdicts = with_reasons(
         flagged,
         required=FEED_SPECS[USERS].required,
         parent_checks=[ParentCheck("profileLevel", levels.select("code"), level_rows)],
         repeats=False,
     )
-    judged = judged.withColumn(
+    verdicts = verdicts.withColumn(
         "reasons",
         F.array_sort(F.array_compact(F.concat("reasons", F.array(F.when(F.col("_tie"), F.lit("key")))))),
     ).withColumn("accepted", F.size("reasons") == 0)
-    decoded = decode(judged, "gender", genders, gender_rows, on_missing="null")
-    return _judged_target(decoded, USERS, load_time)
+    decoded = decode(verdicts, "gender", genders, gender_rows, on_missing="null")
+    return _checked_target(decoded, USERS, load_time)
 
 
 def check_promotions(spark: SparkSession, tables_dir: str, rows: DataFrame, load_time: dt.datetime) -> DataFrame:
@@ -126,7 +126,7 @@ def check_promotions(spark: SparkSession, tables_dir: str, rows: DataFrame, load
     """
     spec = FEED_SPECS[PROMOTIONS]
     campaigns, campaign_rows = read_dimension(spark, tables_dir, "campaigns")
-    judged = with_reasons(
+    verdicts = with_reasons(
         rows,
         required=spec.required,
         limits=spec.limits,
@@ -134,7 +134,7 @@ def check_promotions(spark: SparkSession, tables_dir: str, rows: DataFrame, load
         key=spec.key,
         first_days=earlier_keys(staged_feed(spark, tables_dir, PROMOTIONS), spec.key, rows),
     )
-    return _judged_target(judged, PROMOTIONS, load_time)
+    return _checked_target(verdicts, PROMOTIONS, load_time)
 
 
 def check_transactions(spark: SparkSession, tables_dir: str, rows: DataFrame, load_time: dt.datetime) -> DataFrame:
@@ -144,31 +144,31 @@ def check_transactions(spark: SparkSession, tables_dir: str, rows: DataFrame, lo
     payment id already delivered on an earlier day. Unknown merchant apps load.
     """
     first = earlier_keys(staged_feed(spark, tables_dir, TRANSACTIONS), "transId", rows)
-    judged = transaction_reasons(spark, tables_dir, rows, first_days=first)
-    return _judged_target(judged, TRANSACTIONS, load_time, AMOUNT_PARSERS)
+    verdicts = transaction_reasons(spark, tables_dir, rows, first_days=first)
+    return _checked_target(verdicts, TRANSACTIONS, load_time, AMOUNT_PARSERS)
 
 
-JUDGED_EXTRAS = ["batch_date", "source_file", "reasons", "accepted"]
+VERDICT_COLUMNS = ["batch_date", "source_file", "reasons", "accepted"]
 
 
-def _judged_target(judged: DataFrame, feed: str, load_time: dt.datetime, parsers: dict | None = None) -> DataFrame:
+def _checked_target(verdicts: DataFrame, feed: str, load_time: dt.datetime, parsers: dict | None = None) -> DataFrame:
     """Target columns (typed, ``modifiedDate`` = load time) plus day, file and verdict."""
     targets = {n.lower() for n in target_names(feed)}
-    body = judged.select(*[c for c in judged.columns if c.lower() in targets or c in JUDGED_EXTRAS])
-    return conform(body, TARGET_COLUMNS[feed], load_time, drop=(), keep=JUDGED_EXTRAS, parsers=parsers)
+    body = verdicts.select(*[c for c in verdicts.columns if c.lower() in targets or c in VERDICT_COLUMNS])
+    return conform(body, TARGET_COLUMNS[feed], load_time, drop=(), keep=VERDICT_COLUMNS, parsers=parsers)
 
 
 CHECKS = {USERS: check_users, PROMOTIONS: check_promotions, TRANSACTIONS: check_transactions}
 
 
 def check_days(spark: SparkSession, tables_dir: str, feed: str, days: list[dt.date], load_time: dt.datetime, target: Target) -> DataFrame:
-    """Check phase: judge the staged rows of ``days`` and write the verdicts; returns them read back."""
+    """Check phase: check the staged rows of ``days`` and write the verdicts; returns them read back."""
     rows = staged_feed(spark, tables_dir, feed).where(F.col("batch_date").isin(days))
-    judged = CHECKS[feed](spark, tables_dir, rows, load_time)
-    write_days(judged, target.checked(feed))
+    verdicts = CHECKS[feed](spark, tables_dir, rows, load_time)
+    write_days(verdicts, target.checked(feed))
     stored = spark.read.parquet(target.checked(feed)).where(F.col("batch_date").isin(days))
-    judged_days = {r[0] for r in stored.select("batch_date").distinct().collect()}
-    empty_days(stored, target.checked(feed), [d for d in days if d not in judged_days])
+    checked_days = {r[0] for r in stored.select("batch_date").distinct().collect()}
+    empty_days(stored, target.checked(feed), [d for d in days if d not in checked_days])
     return stored
 
 
