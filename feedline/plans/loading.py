@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.operators.conform import AMOUNT_PARSERS, conform
@@ -84,7 +84,7 @@ class Target:
 # --- check phase -------------------------------------------------------------------------
 
 
-def check_users(spark: SparkSession, tables_dir: str, rows: DataFrame, load_time: dt.datetime) -> DataFrame:
+def check_users(spark: SparkSession, tables_dir: str, rows: DataFrame, load_time: dt.datetime, newest: dt.date | None = None) -> DataFrame:
     """Newest users rows per day with gender decoded, conformed, with quarantine reasons.
 
     Quarantined: a NULL user or time, a user with two or more newest rows (a tie, identical
@@ -117,7 +117,7 @@ def check_users(spark: SparkSession, tables_dir: str, rows: DataFrame, load_time
     return _checked_target(decoded, USERS, load_time)
 
 
-def check_promotions(spark: SparkSession, tables_dir: str, rows: DataFrame, load_time: dt.datetime) -> DataFrame:
+def check_promotions(spark: SparkSession, tables_dir: str, rows: DataFrame, load_time: dt.datetime, newest: dt.date | None = None) -> DataFrame:
     """Voucher uses of the given days, conformed, with quarantine reasons.
 
     Quarantined: NULL required values, over-long code or status, unknown campaign, a code
@@ -132,18 +132,18 @@ def check_promotions(spark: SparkSession, tables_dir: str, rows: DataFrame, load
         limits=spec.limits,
         parent_checks=[ParentCheck("campaignID", campaigns.select("campaignID"), campaign_rows)],
         key=spec.key,
-        first_days=earlier_keys(staged_feed(spark, tables_dir, PROMOTIONS), spec.key, rows),
+        first_days=earlier_keys(staged_feed(spark, tables_dir, PROMOTIONS), spec.key, rows, newest),
     )
     return _checked_target(verdicts, PROMOTIONS, load_time)
 
 
-def check_transactions(spark: SparkSession, tables_dir: str, rows: DataFrame, load_time: dt.datetime) -> DataFrame:
+def check_transactions(spark: SparkSession, tables_dir: str, rows: DataFrame, load_time: dt.datetime, newest: dt.date | None = None) -> DataFrame:
     """Payments of the given days, conformed (amount parsed), with quarantine reasons.
 
     The reasons of :func:`feedline.plans.checks.quarantine_split`, plus ``earlier`` for a
     payment id already delivered on an earlier day. Unknown merchant apps load.
     """
-    first = earlier_keys(staged_feed(spark, tables_dir, TRANSACTIONS), "transId", rows)
+    first = earlier_keys(staged_feed(spark, tables_dir, TRANSACTIONS), "transId", rows, newest)
     verdicts = transaction_reasons(spark, tables_dir, rows, first_days=first)
     return _checked_target(verdicts, TRANSACTIONS, load_time, AMOUNT_PARSERS)
 
@@ -162,12 +162,17 @@ CHECKS = {USERS: check_users, PROMOTIONS: check_promotions, TRANSACTIONS: check_
 
 
 def check_days(spark: SparkSession, tables_dir: str, feed: str, days: list[dt.date], load_time: dt.datetime, target: Target) -> DataFrame:
-    """Check phase: check the staged rows of ``days`` and write the verdicts; returns them read back."""
+    """Check phase: check the staged rows of ``days`` and write the verdicts; returns them read back.
+
+    The days that received verdicts are observed on the write itself; a day without any
+    is emptied, so no verdict of an earlier attempt survives.
+    """
     rows = staged_feed(spark, tables_dir, feed).where(F.col("batch_date").isin(days))
-    verdicts = CHECKS[feed](spark, tables_dir, rows, load_time)
-    write_days(verdicts, target.checked(feed))
+    verdicts = CHECKS[feed](spark, tables_dir, rows, load_time, max(days))
+    seen = Observation(f"checked_{feed}")
+    write_days(verdicts.observe(seen, F.collect_set("batch_date").alias("days")), target.checked(feed))
     stored = spark.read.parquet(target.checked(feed)).where(F.col("batch_date").isin(days))
-    checked_days = {r[0] for r in stored.select("batch_date").distinct().collect()}
+    checked_days = set(seen.get["days"] or [])
     empty_days(stored, target.checked(feed), [d for d in days if d not in checked_days])
     return stored
 
