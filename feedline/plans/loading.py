@@ -49,6 +49,16 @@ def target_ddl(feed: str) -> str:
     return ", ".join(f"`{c}` {t}" for c, t in TARGET_COLUMNS[feed]) + ", `batch_date` date"
 
 
+def checked_ddl(feed: str) -> str:
+    """Schema of a feed's verdicts: target columns, file, reasons, outcome and day."""
+    cols = ", ".join(f"`{c}` {t}" for c, t in TARGET_COLUMNS[feed])
+    return f"{cols}, `source_file` string, `reasons` array<string>, `accepted` boolean, `batch_date` date"
+
+
+def read_checked(spark: SparkSession, target: "Target", feed: str) -> DataFrame:
+    return read_days(spark, target.checked(feed), checked_ddl(feed))
+
+
 def target_names(feed: str) -> list[str]:
     return [c for c, _ in TARGET_COLUMNS[feed]]
 
@@ -171,7 +181,7 @@ def check_days(spark: SparkSession, tables_dir: str, feed: str, days: list[dt.da
     verdicts = CHECKS[feed](spark, tables_dir, rows, load_time, max(days))
     seen = Observation(f"checked_{feed}")
     write_days(verdicts.observe(seen, F.collect_set("batch_date").alias("days")), target.checked(feed))
-    stored = spark.read.parquet(target.checked(feed)).where(F.col("batch_date").isin(days))
+    stored = read_checked(spark, target, feed).where(F.col("batch_date").isin(days))
     checked_days = set(seen.get["days"] or [])
     empty_days(stored, target.checked(feed), [d for d in days if d not in checked_days])
     return stored
@@ -190,7 +200,7 @@ def publish_days(
     Each day is replaced whole, including days left with no accepted rows. Returns the
     ledger entries ``(feed, batch_date, rows, loaded_at)`` with the quarantined count.
     """
-    checked = spark.read.parquet(target.checked(feed)).where(F.col("batch_date").isin(days))
+    checked = read_checked(spark, target, feed).where(F.col("batch_date").isin(days))
     accepted = checked.where("accepted").select(*target_names(feed), "batch_date")
     rejected = checked.where(~F.col("accepted")).select(*target_names(feed), "source_file", "reasons", "batch_date")
     write_days(accepted, target.table(feed))
@@ -220,11 +230,36 @@ def read_ledger(spark: SparkSession, target: Target) -> DataFrame:
     return read_days(spark, target.ledger, LEDGER_SCHEMA)
 
 
-def _load_one_day(spark: SparkSession, tables_dir: str, feed: str, day: dt.date | None, load_time: dt.datetime | None, target_root: str | None) -> DataFrame:
+class ReturningKeys(ValueError):
+    """An append-only keyed load met keys already loaded on an earlier day."""
+
+
+def check_no_returning_keys(spark: SparkSession, target: Target, feed: str, day: dt.date) -> None:
+    """Fail when an accepted key of ``day`` is already in the target on an earlier day."""
+    key = FEED_SPECS[feed].key
+    accepted = read_checked(spark, target, feed).where((F.col("batch_date") == F.lit(day)) & F.col("accepted"))
+    earlier = read_days(spark, target.table(feed), target_ddl(feed)).where(F.col("batch_date") < F.lit(day))
+    if accepted.select(key).join(earlier.select(key), key, "left_semi").limit(1).count():
+        raise ReturningKeys(f"{feed} {day}: keys already loaded on an earlier day")
+
+
+def _load_one_day(
+    spark: SparkSession,
+    tables_dir: str,
+    feed: str,
+    day: dt.date | None,
+    load_time: dt.datetime | None,
+    target_root: str | None,
+    on_conflict: str = "latest",
+) -> DataFrame:
+    if on_conflict not in ("latest", "error"):
+        raise ValueError("on_conflict must be 'latest' or 'error'")
     day = day or latest_batch_date(staged_feed(spark, tables_dir, feed))
     load_time = load_time or run_load_time(spark, tables_dir)
     target = Target(target_root or new_work_dir(spark, f"load_{feed}"))
     check_days(spark, tables_dir, feed, [day], load_time, target)
+    if on_conflict == "error":
+        check_no_returning_keys(spark, target, feed, day)
     if feed == USERS:
         write_user_audit(spark, tables_dir, [day], target)
     publish_days(spark, feed, [day], load_time, target)
@@ -239,10 +274,22 @@ def write_user_audit(spark: SparkSession, tables_dir: str, days: list[dt.date],
     write_days(duplicate_audit(rows, ["batch_date", "userid"], "updatedTime"), target.audit)
 
 
-def load_users_day(spark: SparkSession, tables_dir: str, day: dt.date | None = None, load_time: dt.datetime | None = None, target_root: str | None = None) -> DataFrame:
+def load_users_day(
+    spark: SparkSession,
+    tables_dir: str,
+    day: dt.date | None = None,
+    load_time: dt.datetime | None = None,
+    target_root: str | None = None,
+    on_conflict: str = "latest",
+) -> DataFrame:
     """The daily users load for one day (the newest staged by default): newest profile per
-    user, gender decoded, conformed, checked and written, replacing that day."""
-    return _load_one_day(spark, tables_dir, USERS, day, load_time, target_root)
+    user, gender decoded, conformed, checked and written, replacing that day.
+
+    The target keeps each day's profiles, and the served table takes each user's newest
+    (``on_conflict='latest'``). With ``'error'``, a user already loaded on an earlier day
+    fails the load before anything is written, as an append-only keyed table would.
+    """
+    return _load_one_day(spark, tables_dir, USERS, day, load_time, target_root, on_conflict)
 
 
 def load_promotions_day(spark: SparkSession, tables_dir: str, day: dt.date | None = None, load_time: dt.datetime | None = None, target_root: str | None = None) -> DataFrame:
