@@ -15,12 +15,21 @@ from pyspark.sql import SparkSession
 LOAD_TIME_CONF = "feedline.loadTime"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "feedline") -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "feedline",
+    advisory_partition_bytes: int = 128 * 1024 * 1024,
+    max_partition_bytes: int = 256 * 1024 * 1024,
+) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are written for.
 
-    Adaptive execution re-plans joins and coalesces partitions at run time and splits
-    skewed join partitions; the session time zone is UTC, although every timestamp the
-    jobs handle is zone-free (``TIMESTAMP_NTZ``).
+    Adaptive execution re-plans joins from real sizes, coalesces small shuffle partitions
+    towards ``advisory_partition_bytes`` and splits skewed join partitions. On a cluster,
+    set ``shuffle_partitions`` to a few times the total cores: adaptive execution merges
+    what turns out small, and each task's share of a big shuffle stays within memory.
+    Scans take ``max_partition_bytes`` of Parquet per task. The session time zone is UTC,
+    although every timestamp the jobs handle is zone-free (``TIMESTAMP_NTZ``).
     """
     return (
         SparkSession.builder.master(master)
@@ -28,6 +37,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(advisory_partition_bytes))
+        .config("spark.sql.files.maxPartitionBytes", str(max_partition_bytes))
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
