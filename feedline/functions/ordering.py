@@ -8,7 +8,3 @@ from pyspark.sql import functions as F
 
 def asc_last(*names: str) -> list[Column]:
     return [F.col(n).asc_nulls_last() for n in names]
-
-
-def desc_last(*names: str) -> list[Column]:
-    return [F.col(n).desc_nulls_last() for n in names]
