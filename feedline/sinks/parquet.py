@@ -21,9 +21,15 @@ def day_path(root: str, day: dt.date) -> str:
 
 
 def write_days(df: DataFrame, root: str) -> None:
-    """Replace every ``batch_date`` present in ``df`` in ``root``; other days stay."""
+    """Replace every ``batch_date`` present in ``df`` in ``root``; other days stay.
+
+    Rows are rebalanced by day before the write, so each day lands in a few files of
+    about the advisory partition size instead of one file per task and day; adaptive
+    execution splits a day that is much larger than the others across several tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "batch_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_date")
         .parquet(root)
