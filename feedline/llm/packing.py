@@ -19,7 +19,7 @@ from feedline.llm.tables import read_table, written
 
 #: A byte-level tokenizer always starts a new word at a space followed by something else.
 WORDS = re.compile(r" (?=\S)")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 END_OF_DOCUMENT = 0
 
 
@@ -36,7 +36,7 @@ class WordCache:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str | tuple[str], bytes] = {}
 
     @classmethod
     def of(cls, path: str) -> WordCache:
@@ -44,24 +44,27 @@ class WordCache:
             cls.loaded[path] = cls(path)
         return cls.loaded[path]
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text. Cached words are meant with the space before them; the first
+        word of a text, which has none, is kept as a tuple."""
         split = []
         for text in texts:
-            first, *rest = WORDS.split(text)
-            split.append([first, *map(" ".__add__, rest)])
-        new = list(set().union(*split) - self.known.keys() - {""})
-        fresh = {"": b""}
-        if new:
-            whole = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids, words = np.array(whole.ids, "<u4"), np.array(whole.word_ids)
-            edges = (4 * np.searchsorted(words, np.arange(len(new) + 1))).tolist()
-            data = ids.tobytes()
-            fresh |= {w: data[a:b] for w, a, b in zip(new, edges, edges[1:], strict=False)}
-            for word in new[: max(0, CACHED_WORDS - len(self.known))]:
-                self.known[word] = fresh[word]
+            words = WORDS.split(text)
+            words[0] = (words[0],)
+            split.append(words)
         known = self.known
-        for words in split:
-            yield b"".join([known[w] if w in known else fresh[w] for w in words])
+        new = list(set().union(*split) - known.keys())
+        if new:
+            plain = [" " + w if isinstance(w, str) else w[0] for w in new]
+            whole = self.tokenizer.encode(plain, is_pretokenized=True, add_special_tokens=False)
+            edges = (4 * np.searchsorted(np.array(whole.word_ids, np.int64), np.arange(len(new) + 1))).tolist()
+            data = np.array(whole.ids, "<u4").tobytes()
+            known.update((w, data[a:b]) for w, a, b in zip(new, edges, edges[1:], strict=False))
+        ids = [b"".join(map(known.__getitem__, words)) for words in split]
+        if len(known) > CACHED_WORDS:
+            for word in new:
+                del known[word]
+        return ids
 
 
 class OpenWindows:
