@@ -16,7 +16,6 @@ from feedline.llm.tables import read_table, written
 
 TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[!?/][^>]*>)""", re.S)
 LABEL = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-SPACE = re.compile(r"\s+")
 
 #: Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
@@ -65,7 +64,7 @@ def read_page(html: str) -> Page:
     page, open_nodes, text, at = Page(), [Node("", "", False, False)], [], 0
 
     def end_block() -> None:
-        block = SPACE.sub(" ", unescape("".join(text))).strip()
+        block = " ".join(unescape("".join(text)).split())
         text.clear()
         if block:
             top, mark = open_nodes[-1], crc32(block.encode("utf-8", "replace"))
