@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm.tables import read_table, text_or_empty
+from feedline.llm.tables import read_table, text_or_empty, written
 
 #: Indicators: hashed n-grams of 2 and 4 bytes; repeats of a word, by length and by their share.
 BITS = 17
@@ -88,11 +88,11 @@ def calibrate(model: QualityModel, rows: list[np.ndarray], good: np.ndarray) ->
 
 
 def train(labelled: DataFrame, sample_rows: int = 12_000, cost: float = 1.0, rounds: int = 12) -> QualityModel:
-    """Learn from rows of (text, good boolean).
+    """Learn from rows of (text, good boolean, draw long), which are read twice.
 
     How many good and bad texts hold each indicator is counted over all rows; its log-count
     ratio scales it. The weights are fitted by one task to at most ``sample_rows`` rows, those
-    with the smallest hashes of their text, and calibrated on every fifth of them. Without
+    with the smallest ``draw``, and calibrated on every fifth of them. Without
     rows of both classes the score is the same for every text.
     """
 
@@ -127,7 +127,8 @@ def train(labelled: DataFrame, sample_rows: int = 12_000, cost: float = 1.0, rou
             {"weights": [model.weights.astype("<f8").tobytes()], "rest": [[model.bias, model.scale, model.shift]]}
         )
 
-    sample = labelled.orderBy(F.xxhash64("text"), "good").limit(sample_rows).coalesce(1)
+    last = labelled.select("draw").orderBy("draw").limit(sample_rows).agg(F.max("draw")).first()[0]
+    sample = labelled.filter(F.col("draw") <= last).limit(sample_rows).coalesce(1)
     found = sample.mapInPandas(fit, "weights binary, rest array<double>").first()
     return QualityModel(np.frombuffer(found.weights, "<f8"), *found.rest) if found else QualityModel(np.zeros(FEATURES), 0.0)
 
@@ -139,9 +140,11 @@ def held_out(folds: int = 5) -> F.Column:
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts and labels of the documents that may be learned from. Rows without a label are
-    left out; of several labels of one document the lowest counts."""
+    left out; of several labels of one document the lowest counts. The result is written, so
+    that all texts are shuffled once."""
     marks = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
-    return docs.filter(~held_out()).join(marks, "doc_id").select(text_or_empty().alias("text"), "good")
+    learnt = docs.filter(~held_out()).select("doc_id", text_or_empty().alias("text")).join(marks, "doc_id")
+    return written(learnt.select("text", "good", F.xxhash64("doc_id").alias("draw")), "labelled")
 
 
 def score_texts(docs: DataFrame, model: QualityModel, columns: list[str]) -> DataFrame:
