@@ -43,7 +43,7 @@ def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 def weighted(runs: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (text, run) with how often the run occurs in the text."""
-    order = np.lexsort((runs, doc))
+    order = np.argsort(doc.astype(np.uint64) << np.uint64(48) | runs >> np.uint64(16))
     runs, doc = runs[order], doc[order]
     new = np.flatnonzero(np.concatenate([[True], (runs[1:] != runs[:-1]) | (doc[1:] != doc[:-1])])) if len(runs) else np.zeros(0, np.int64)
     return runs[new], doc[new], np.diff(np.concatenate([new, [len(runs)]]))
