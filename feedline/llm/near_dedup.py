@@ -16,6 +16,7 @@ from feedline.llm.tables import ROW, numbered, read_table, written
 WORDS = 5
 BANDS, BAND_ROWS = 36, 5
 SIGNATURE = BANDS * BAND_ROWS
+COMPARED = 3
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -144,14 +145,15 @@ def run_sets(docs: DataFrame) -> DataFrame:
     return docs.select(ROW, "text").mapInArrow(gather, "node long, runs binary")
 
 
-def near_groups(rows: DataFrame, similarity: float = 0.8, rounds: int = 3) -> DataFrame:
+def near_groups(rows: DataFrame, similarity: float = 0.8, rounds: int = 5) -> DataFrame:
     """``__row, doc_id, class_id, class_size, kept`` for each row of ``rows`` (__row, doc_id, text).
 
     A class is a connected component of texts linked by a similarity of ``similarity`` or more;
     its smallest doc_id (NULL last, then the first row) names it and stays. Equal texts count as
     one until the end. Texts that share a signature band are candidates. In each of ``rounds``
-    rounds every text is compared with one other from its bands that is not in its component
-    yet, which joins large groups without comparing all their pairs. After that, all pairs
+    rounds every band offers one text, and each text is compared with those few of another
+    component that its bands offer most often. This joins large groups without comparing all
+    their pairs. After that, all pairs
     still apart that share two bands are compared, so no link is left out. Texts without words
     are alike only if equal.
     """
@@ -174,9 +176,9 @@ def near_groups(rows: DataFrame, similarity: float = 0.8, rounds: int = 3) -> Da
             break
         near = F.least("size", "other.size") >= similarity * F.greatest("size", "other.size")
         if turn < rounds:
-            pairs = named.filter(near & (F.col("component") != F.col("other.component"))).groupBy("node").agg(
-                F.min_by("other.node", F.xxhash64("other.node", F.lit(turn))).alias("b")
-            ).select(F.col("node").alias("a"), "b")
+            met = named.filter(near & (F.col("component") != F.col("other.component"))).groupBy("node", "other.node").count()
+            best = met.toDF("a", "b", "n").groupBy("a").agg(F.sort_array(F.collect_list(F.struct("n", "b")), False).alias("best"))
+            pairs = best.select("a", F.explode(F.slice("best", 1, COMPARED)).alias("x")).select("a", "x.b")
         else:
             second = named.select("band", F.struct("node", "component", "size").alias("with"))
             one = named.select("band", "node", "component", "size")
