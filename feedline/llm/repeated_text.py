@@ -17,7 +17,7 @@ from feedline.llm.tables import read_table, written
 LENGTH = 400
 GRAM = 96
 CHUNK = 200_000
-HELD = 16_000_000
+HELD = 2_000_000
 
 
 def anchors(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
