@@ -143,7 +143,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     left out; of several labels of one document the lowest counts. The result is written, so
     that all texts are shuffled once."""
     marks = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
-    learnt = docs.filter(~held_out()).select("doc_id", text_or_empty().alias("text")).join(marks, "doc_id")
+    learnt = docs.filter(~held_out()).select("doc_id", text_or_empty().alias("text")).join(marks.hint("merge"), "doc_id")
     return written(learnt.select("text", "good", F.xxhash64("doc_id").alias("draw")), "labelled")
 
 
