@@ -87,6 +87,13 @@ def anchor_table(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(find, "digest binary, at int, low int, high int, gram long, context long")
 
 
+def sorted_stretches(gram: np.ndarray, data: bytes, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of stretches within their groups, and what each has in common with the one before."""
+    stretches = SuffixSort(data, start, size)
+    order = stretches.sort(gram)
+    return order, stretches.neighbours(order, gram)
+
+
 def shared_offsets(gram: np.ndarray, data: list[bytes], at: np.ndarray) -> np.ndarray:
     """For contexts sorted by anchor: which of their strings another context has too.
 
@@ -97,14 +104,12 @@ def shared_offsets(gram: np.ndarray, data: list[bytes], at: np.ndarray) -> np.nd
     size = np.array([len(x) for x in data], np.int64)
     start = np.cumsum(size) - size
     joined, n = b"".join(data), len(data)
-    ahead = SuffixSort(joined, start + at, size - at)
-    behind = SuffixSort(joined[::-1], len(joined) - start - at, at)
-    orders = [s.sort(gram) for s in (ahead, behind)]
-    common = [s.neighbours(o, gram) for s, o in zip((ahead, behind), orders, strict=True)]
+    ahead = sorted_stretches(gram, joined, start + at, size - at)
+    behind = sorted_stretches(gram, joined[::-1], len(joined) - start - at, at)
     shared = np.zeros((n, LENGTH - GRAM + 1), bool)
     classes = np.zeros((2, n), np.int64)
     for d in range(shared.shape[1]):
-        for row, order, same, need in zip(classes, orders, common, (LENGTH - d, d), strict=True):
+        for row, (order, same), need in zip(classes, (ahead, behind), (LENGTH - d, d), strict=True):
             row[order] = np.cumsum(same < need)
         valid = np.flatnonzero((at >= d) & (size - at >= LENGTH - d))
         key = classes[0, valid] * (n + 1) + classes[1, valid]
