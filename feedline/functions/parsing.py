@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{3})?$"
+TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])(\.[0-9]{3})?$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
@@ -79,10 +79,12 @@ def money_value(amount: Column) -> Column:
     """Money text rounded half away from zero to 2 places, as an exact decimal.
 
     NULL when the trimmed text is not a plain decimal number. The value is not yet
-    limited to the target's 12 digits; see :func:`parse_amount`.
+    limited to the target's 12 digits; see :func:`parse_amount`. The third decimal alone
+    decides the rounding, so further ones are cut off before the text becomes a number.
     """
     s = strip_space(amount)
-    return F.when(s.rlike(DECIMAL_PATTERN), F.round(s.try_cast("decimal(38,18)"), 2))
+    deciding = F.regexp_extract(s, r"^[+-]?[0-9]*(\.[0-9]{0,3})?", 0)
+    return F.when(s.rlike(DECIMAL_PATTERN), F.round(deciding.try_cast("decimal(38,3)"), 2))
 
 
 def amount_fits(amount: Column) -> Column:

@@ -2,10 +2,8 @@
 
 Parquet tables have no row-level ``DELETE`` or ``UPDATE``; a cascade is a set of
 transformations whose results are written to new locations, never over the tables
-being read. The keys to delete or rename are a parameter of the job, so their number is
-known before anything runs; every join against them (or against the subset of them a
-table actually holds) is a broadcast of at most that many keys, and the tables
-themselves are never shuffled.
+being read. The keys to delete or rename are joined as a table: Spark broadcasts few of them
+and shuffles many.
 """
 
 from __future__ import annotations
@@ -30,7 +28,7 @@ def split_by_keys(df: DataFrame, column: str, keys: DataFrame) -> tuple[DataFram
 
     NULL values never match, so rows with a NULL key always survive.
     """
-    k = F.broadcast(keys.select(F.col(keys.columns[0]).alias("_k")))
+    k = keys.select(F.col(keys.columns[0]).alias("_k"))
     cond = df[column] == k["_k"]
     return df.join(k, cond, "left_anti"), df.join(k, cond, "left_semi")
 
@@ -48,9 +46,8 @@ def renamed_keys(spark: SparkSession, mapping: Mapping[int, int]) -> DataFrame:
 
 def rename_keys(df: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     """Rewrite ``column`` through ``mapping``; unmapped values and NULLs stay as they are."""
-    m = F.broadcast(mapping)
-    joined = df.join(m, df[column] == m["_old"], "left")
-    return joined.select(*[F.coalesce(m["_new"], df[c]).alias(c) if c == column else df[c] for c in df.columns])
+    joined = df.join(mapping, df[column] == mapping["_old"], "left")
+    return joined.select(*[F.coalesce(mapping["_new"], df[c]).alias(c) if c == column else df[c] for c in df.columns])
 
 
 def check_rename(parent: DataFrame, column: str, mapping: Mapping[int, int]) -> None:
@@ -60,6 +57,6 @@ def check_rename(parent: DataFrame, column: str, mapping: Mapping[int, int]) ->
         raise KeyViolation("two old keys map to the same new key")
     spark = parent.sparkSession
     staying, _ = split_by_keys(parent, column, key_set(spark, mapping.keys()))
-    taken = staying.join(F.broadcast(key_set(spark, news, "_new")), F.col(column) == F.col("_new"), "left_semi")
+    taken = staying.join(key_set(spark, news, "_new"), F.col(column) == F.col("_new"), "left_semi")
     if taken.limit(1).count():
         raise KeyViolation("a new key already belongs to a row that is not renamed")

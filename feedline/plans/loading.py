@@ -334,10 +334,7 @@ def load_all_feeds_day(
 
 def pending_days(spark: SparkSession, tables_dir: str, target: Target) -> dict[str, list[dt.date]]:
     """Staged days per feed recorded neither in the ledger table nor in the target's ledger."""
-    recorded = read_table(spark, tables_dir, "load_ledger").select("feed", "batch_date").unionByName(
-        read_ledger(spark, target).select("feed", "batch_date")
-    )
-    pending = pending_staged_days(feed_days(spark, tables_dir), recorded).collect()
+    pending = pending_staged_days(feed_days(spark, tables_dir), recorded_days(spark, tables_dir, target)).collect()
     out: dict[str, list[dt.date]] = {f: [] for f in PUBLISH_ORDER}
     for r in pending:
         out[r["feed"]].append(r["batch_date"])
@@ -365,17 +362,28 @@ def load_pending(
         if feed == USERS:
             write_user_audit(spark, tables_dir, todo[feed], target)
         publish_days(spark, feed, todo[feed], load_time, target, record=record)
-    if USERS in checked and record:
-        rebuild_served_users(spark, target)
+    if USERS in feeds and record:
+        rebuild_served_users(spark, tables_dir, target)
+
+
+def recorded_days(spark: SparkSession, tables_dir: str, target: Target) -> DataFrame:
+    """Days per feed recorded in the ledger table or in the target's ledger."""
+    return read_table(spark, tables_dir, "load_ledger").select("feed", "batch_date").unionByName(
+        read_ledger(spark, target).select("feed", "batch_date")
+    )
 
 
-def rebuild_served_users(spark: SparkSession, target: Target) -> None:
-    """Rebuild the served users table: each user's current profile over all loaded days."""
-    from feedline.plans.profiles import PROFILE_COLUMNS
+def rebuild_served_users(spark: SparkSession, tables_dir: str, target: Target) -> None:
+    """Rebuild the served users table: each user's current profile over all recorded days.
+
+    It is built from the staged rows, ties included, whenever a load ends, also one that finds
+    nothing to load. A run that stopped before this step is thus made good by the next one.
+    """
+    from feedline.plans.profiles import current_profiles
 
-    loaded = read_days(spark, target.table(USERS), target_ddl(USERS))
-    current = latest_per_key(loaded.where(F.col("userid").isNotNull()), ["userid"], "updatedTime")
-    current.groupBy(*PROFILE_COLUMNS).agg(F.min("batch_date").alias("batch_date")).write.mode("overwrite").parquet(target.served_users)
+    days = recorded_days(spark, tables_dir, target).where(F.col("feed") == USERS).select("batch_date").distinct()
+    staged = staged_feed(spark, tables_dir, USERS).join(days, "batch_date", "left_semi")
+    current_profiles(staged, spark, tables_dir).write.mode("overwrite").parquet(target.served_users)
 
 
 def incremental_load(

@@ -21,6 +21,10 @@ from feedline.functions.paths import is_csv, landing_day, landing_feed
 from feedline.specs import FeedSpec
 
 
+#: White space that makes a line blank; tabs separate fields, so a line of tabs has empty ones.
+BLANK = " \n\x0b\x0c\r"
+
+
 class HeaderMismatch(ValueError):
     """A landing file's first line does not name the feed's columns."""
 
@@ -28,8 +32,12 @@ class HeaderMismatch(ValueError):
 def feed_lines(lines: DataFrame, feed: str | None = None, day: dt.date | None = None) -> DataFrame:
     """Lines of ``.csv`` files directly inside feed folders, with ``feed`` and ``batch_date``.
 
-    Other file names (notes, exports) and malformed folder names are ignored.
+    Other file names (notes, exports) and malformed folder names are ignored, and so are
+    landing folders below another folder. The start of the path is compared as text, which
+    Parquet can use to skip other feeds and days.
     """
+    prefix = "landing/" + (f"{feed}/" + (f"{day}/" if day else "") if feed else "")
+    lines = lines.where(F.col("path").startswith(prefix))
     tagged = lines.withColumn("feed", landing_feed(F.col("path"))).withColumn("batch_date", landing_day(F.col("path")))
     out = tagged.where(F.col("feed").isNotNull() & F.col("batch_date").isNotNull() & is_csv(F.col("path")))
     if feed is not None:
@@ -99,7 +107,7 @@ def parse_lines(lines: DataFrame, spec: FeedSpec) -> ParsedLines:
     # One row per file: adaptive execution broadcasts it when the files are few and
     # falls back to a (skew-split) shuffle join otherwise.
     good = files.where("header_ok").select("path")
-    data = lines.where((F.col("line_no") > 1) & (strip_space(F.col("line")) != "")).join(good, "path", "left_semi")
+    data = lines.where((F.col("line_no") > 1) & (F.trim(F.col("line"), F.lit(BLANK)) != "")).join(good, "path", "left_semi")
     fields = F.split(F.col("line"), "\t", -1)
     n = len(spec.landing)
     texts = [empty_to_null(F.try_element_at(fields, F.lit(i + 1))) for i in range(n)]
