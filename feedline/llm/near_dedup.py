@@ -17,6 +17,7 @@ WORDS = 5
 BANDS, BAND_ROWS = 36, 5
 SIGNATURE = BANDS * BAND_ROWS
 COMPARED = 3
+CELLS = 1 << 18
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -145,7 +146,55 @@ def run_sets(docs: DataFrame) -> DataFrame:
     return docs.select(ROW, "text").mapInArrow(gather, "node long, runs binary")
 
 
-def near_groups(rows: DataFrame, similarity: float = 0.8, rounds: int = 5) -> DataFrame:
+def run_counts(sets: DataFrame) -> np.ndarray:
+    """How often the word runs of ``sets`` (runs) occur, summed in ``CELLS`` cells by their hash."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for runs in batch.column(0):
+                np.add.at(cells, np.frombuffer(runs.as_buffer(), np.uint64) % np.uint64(CELLS), 1)
+        used = np.flatnonzero(cells)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(cells[used])], ["cell", "n"])
+
+    found = sets.select("runs").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cells = np.zeros(CELLS, np.int64)
+    cells[found.column("cell").to_numpy()] = found.column("n").to_numpy()
+    return cells
+
+
+def rare_run_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of ``texts`` (node, component, runs) of two components that may be similar.
+
+    Two sets that overlap by ``similarity`` share one of their rarest members: with all members
+    in one common order, the first that both have leaves enough others behind it in either set.
+    Each text therefore offers only its first runs, rare ones before frequent ones, so copies of
+    a passage that differ too much do not meet. The order rests on ``CELLS`` counts, however many
+    texts there are; it affects the number of pairs and never loses one.
+    """
+    counts = run_counts(texts)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                runs = np.frombuffer(batch.column(2)[i].as_buffer(), np.uint64)
+                order = np.lexsort((runs, counts[runs % np.uint64(CELLS)]))[: int(len(runs) * (1 - similarity) + 1e-6) + 1]
+                same = [pa.array(np.full(len(order), v, np.int64)) for v in (batch.column(0)[i].as_py(), batch.column(1)[i].as_py(), len(runs))]
+                rest = pa.array(len(runs) - np.arange(len(order)))
+                yield pa.RecordBatch.from_arrays([pa.array(runs[order].view(np.int64)), *same, rest], ["run", "node", "component", "size", "rest"])
+
+    offered = written(texts.select("node", "component", "runs").mapInArrow(first, "run long, node long, component long, size long, rest long"), "offered")
+    apart = offered.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("run")
+    offered = written(offered.join(apart, "run"), "met")
+    other = offered.select("run", *(F.col(c).alias(f"other_{c}") for c in offered.columns[1:]))
+    overlap = (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6
+    met = offered.join(other, "run").filter(
+        (F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component")) & (F.least("rest", "other_rest") >= overlap)
+    )
+    return met.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+
+
+def near_groups(rows: DataFrame, similarity: float = 0.8, rounds: int = 3) -> DataFrame:
     """``__row, doc_id, class_id, class_size, kept`` for each row of ``rows`` (__row, doc_id, text).
 
     A class is a connected component of texts linked by a similarity of ``similarity`` or more;
@@ -153,9 +202,9 @@ def near_groups(rows: DataFrame, similarity: float = 0.8, rounds: int = 5) -> Da
     one until the end. Texts that share a signature band are candidates. In each of ``rounds``
     rounds every band offers one text, and each text is compared with those few of another
     component that its bands offer most often. This joins large groups without comparing all
-    their pairs. After that, all pairs
-    still apart that share two bands are compared, so no link is left out. Texts without words
-    are alike only if equal.
+    their pairs. After that, texts that still share a band with another component are compared
+    wherever they share one of their rarest runs, which every similar pair does, so no link
+    is left out. Texts without words are alike only if equal.
     """
     signed = written(signed_texts(rows), "signed")
     nodes = signed.groupBy("digest").agg(F.min(ROW).alias("node"), F.first("bands").alias("bands"), F.first("runs").alias("size"))
@@ -180,12 +229,7 @@ def near_groups(rows: DataFrame, similarity: float = 0.8, rounds: int = 5) -> Da
             best = met.toDF("a", "b", "n").groupBy("a").agg(F.sort_array(F.collect_list(F.struct("n", "b")), False).alias("best"))
             pairs = best.select("a", F.explode(F.slice("best", 1, COMPARED)).alias("x")).select("a", "x.b")
         else:
-            second = named.select("band", F.struct("node", "component", "size").alias("with"))
-            one = named.select("band", "node", "component", "size")
-            pairs = one.join(second, "band").filter(
-                (F.col("node") < F.col("with.node")) & (F.col("component") != F.col("with.component"))
-                & (F.least("size", "with.size") >= similarity * F.greatest("size", "with.size"))
-            ).groupBy(F.col("node").alias("a"), F.col("with.node").alias("b")).count().filter("count > 1").drop("count")
+            pairs = rare_run_pairs(named.select("node", "component").distinct().join(sets, "node"), similarity)
         found = written(similar(pairs, sets, similarity), "similar")
         links = found if links is None else links.union(found)
         names = components(links)

@@ -50,6 +50,21 @@ def test_near_copies_form_classes(docs):
     assert sum(r.kept for r in found if r.doc_id == 9) == 1
 
 
+def test_rare_runs_lose_no_similar_pair(spark):
+    base, rows, sets = prose(150, 9).split(), [], []
+    for i in range(60):
+        words, change = list(base), random.Random(i)
+        for _ in range(change.randrange(8)):
+            words[change.randrange(len(words))] = change.choice(WORDS)
+        rows.append((i, " ".join(words[: 150 - i % 7])))
+        sets.append({tuple(words[k : k + 5]) for k in range(146 - i % 7)})
+    want = {(a, b) for a in range(60) for b in range(a + 1, 60) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    texts = near_dedup.run_sets(spark.createDataFrame(rows, f"{ROW} long, text string")).withColumn("component", F.col("node"))
+    pairs = near_dedup.rare_run_pairs(texts.select("node", "component", "runs"), 0.8)
+    found = near_dedup.similar(pairs, texts.select("node", "runs"), 0.8).collect()
+    assert want and {tuple(r) for r in found} == want
+
+
 def test_signatures_agree_as_often_as_the_weighted_similarity():
     texts = ["a b c d e f " * 60, "a b c d e f " * 40] + [" ".join(WORDS[:300]), " ".join(WORDS[40:330])]
     signed = near_dedup.signatures(*near_dedup.weighted(*near_dedup.shingles(texts)), 4)
