@@ -194,13 +194,13 @@ def rare_run_pairs(texts: DataFrame, similarity: float) -> DataFrame:
     return met.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
 
 
-def near_groups(rows: DataFrame, similarity: float = 0.8, rounds: int = 3) -> DataFrame:
+def near_groups(rows: DataFrame, similarity: float = 0.8, rounds: int = 1) -> DataFrame:
     """``__row, doc_id, class_id, class_size, kept`` for each row of ``rows`` (__row, doc_id, text).
 
     A class is a connected component of texts linked by a similarity of ``similarity`` or more;
     its smallest doc_id (NULL last, then the first row) names it and stays. Equal texts count as
-    one until the end. Texts that share a signature band are candidates. In each of ``rounds``
-    rounds every band offers one text, and each text is compared with those few of another
+    one until the end. Texts that share a signature band are candidates. In each of the first
+    ``rounds`` rounds every band offers one text, and each text is compared with those few of another
     component that its bands offer most often. This joins large groups without comparing all
     their pairs. After that, texts that still share a band with another component are compared
     wherever they share one of their rarest runs, which every similar pair does, so no link
