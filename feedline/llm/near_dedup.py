@@ -194,7 +194,7 @@ def rare_run_pairs(texts: DataFrame, similarity: float) -> DataFrame:
     return met.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
 
 
-def near_groups(rows: DataFrame, similarity: float = 0.8, rounds: int = 1) -> DataFrame:
+def near_groups(rows: DataFrame, similarity: float = 0.8, rounds: int = 2) -> DataFrame:
     """``__row, doc_id, class_id, class_size, kept`` for each row of ``rows`` (__row, doc_id, text).
 
     A class is a connected component of texts linked by a similarity of ``similarity`` or more;
