@@ -18,6 +18,7 @@ LENGTH = 400
 GRAM = 96
 CHUNK = 200_000
 HELD = 2_000_000
+ROWS = 200
 
 
 def anchors(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -52,6 +53,13 @@ def anchors(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return found[found[:, 0] >= 0]
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches`` cut into ``ROWS`` rows each, so that few texts are held as Python objects at once."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def chunks(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Texts joined up to about ``CHUNK`` bytes: the first one's number, the bytes, the edges."""
     first, size = 0, 0
@@ -71,7 +79,7 @@ def anchor_table(texts: DataFrame) -> DataFrame:
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             for first, data, edges in chunks([(t.as_py() or "").encode("utf-8", "surrogatepass") for t in batch.column(1)]):
                 found = anchors(data, edges)
                 hashes, (at, low, high) = PrefixHashes(data), found.T
@@ -186,7 +194,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     schema = joined.select("doc_id", F.lit(0).cast("long").alias("n_bytes"), F.col("spans"), F.lit(b"").alias("kept")).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sizes, runs, kept = [], [], []
             for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 data, last, merged, rest = text.encode("utf-8", "surrogatepass"), 0, [], []
