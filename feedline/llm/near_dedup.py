@@ -194,6 +194,15 @@ def rare_run_pairs(texts: DataFrame, similarity: float) -> DataFrame:
     return met.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
 
 
+def joined_components(names: DataFrame, links: DataFrame) -> DataFrame:
+    """``names`` (node, component) after ``links`` (a, b) between nodes have joined components.
+    Earlier links are not needed again: each component counts as one node."""
+    one, other = (names.toDF(end, f"{end}_component") for end in "ab")
+    between = links.join(one, "a").join(other, "b").select(F.col("a_component").alias("a"), F.col("b_component").alias("b"))
+    lowest = components(between).toDF("component", "lowest")
+    return written(names.join(lowest, "component", "left").select("node", F.coalesce("lowest", "component").alias("component")), "names")
+
+
 def near_groups(rows: DataFrame, similarity: float = 0.8, rounds: int = 2) -> DataFrame:
     """``__row, doc_id, class_id, class_size, kept`` for each row of ``rows`` (__row, doc_id, text).
 
@@ -211,11 +220,10 @@ def near_groups(rows: DataFrame, similarity: float = 0.8, rounds: int = 2) -> Da
     bands = written(nodes.select("node", "size", F.explode("bands").alias("band")), "bands")
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
     members = written(bands.join(shared, "band"), "members")
-    wanted = members.select(F.col("node").alias(ROW)).distinct()
-    sets = written(run_sets(rows.join(wanted, ROW)), "runs")
-    links, names = None, members.select("node", F.col("node").alias("component")).distinct()
+    names = written(members.select("node", F.col("node").alias("component")).distinct(), "names")
+    sets = written(run_sets(rows.join(names.select(F.col("node").alias(ROW)), ROW)), "runs")
     for turn in range(rounds + 1):
-        named = members.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        named = members.join(names, "node")
         apart = named.groupBy("band").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
             F.min_by(F.struct("node", "component", "size"), F.xxhash64("node", F.lit(turn))).alias("other"),
@@ -230,9 +238,7 @@ def near_groups(rows: DataFrame, similarity: float = 0.8, rounds: int = 2) -> Da
             pairs = best.select("a", F.explode(F.slice("best", 1, COMPARED)).alias("x")).select("a", "x.b")
         else:
             pairs = rare_run_pairs(named.select("node", "component").distinct().join(sets, "node"), similarity)
-        found = written(similar(pairs, sets, similarity), "similar")
-        links = found if links is None else links.union(found)
-        names = components(links)
+        names = joined_components(names, written(similar(pairs, sets, similarity), "similar"))
     named = signed.select(ROW, "doc_id", "digest").join(nodes.select("digest", "node"), "digest").join(names, "node", "left")
     named = written(named.select(ROW, "doc_id", F.coalesce("component", "node").alias("component")), "classes")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first")
