@@ -48,14 +48,11 @@ def expired_redemptions(uses: DataFrame, campaigns: DataFrame, campaign_rows: in
         ),
         known_rows=campaign_rows,
     )
-    distinct_uses = (
-        uses.where(F.col("voucherCode").isNotNull() & F.col("campaignID").isNotNull() & F.col("time").isNotNull())
-        .select("voucherCode", "campaignID", "time")
-        .distinct()
+    timed = uses.where(F.col("voucherCode").isNotNull() & F.col("campaignID").isNotNull() & F.col("time").isNotNull())
+    joined = timed.select("voucherCode", "campaignID", "time").join(windows, "campaignID")
+    vouchers = joined.groupBy("campaignID", "voucherCode").agg(
+        F.max(F.col("time") > F.col("expireDate")).alias("late"), F.max(F.col("time") < F.col("startDate")).alias("early")
     )
-    joined = distinct_uses.join(windows, "campaignID")
-    return joined.groupBy("campaignID").agg(
-        F.count_distinct("voucherCode").alias("uses"),
-        F.count_distinct(F.when(F.col("time") > F.col("expireDate"), F.col("voucherCode"))).alias("after_expiry"),
-        F.count_distinct(F.when(F.col("time") < F.col("startDate"), F.col("voucherCode"))).alias("before_start"),
+    return vouchers.groupBy("campaignID").agg(
+        F.count("*").alias("uses"), F.count_if("late").alias("after_expiry"), F.count_if("early").alias("before_start")
     )

@@ -267,11 +267,18 @@ def _load_one_day(
 
 
 def write_user_audit(spark: SparkSession, tables_dir: str, days: list[dt.date], target: Target) -> None:
-    """Duplicate-key audit of the users days, before and after newest-row selection."""
+    """Duplicate-key audit of the users days, before and after newest-row selection. A day
+    without duplicates is emptied, so a rerun over mended rows leaves no old findings."""
     from feedline.operators.latest import duplicate_audit
 
     rows = staged_feed(spark, tables_dir, USERS).where(F.col("batch_date").isin(days) & F.col("userid").isNotNull())
-    write_days(duplicate_audit(rows, ["batch_date", "userid"], "updatedTime"), target.audit)
+    audit = duplicate_audit(rows, ["batch_date", "userid"], "updatedTime").persist()
+    try:
+        write_days(audit, target.audit)
+        found = {r["batch_date"] for r in audit.select("batch_date").distinct().collect()}
+        empty_days(audit, target.audit, [d for d in days if d not in found])
+    finally:
+        audit.unpersist()
 
 
 def load_users_day(

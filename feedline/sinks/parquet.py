@@ -43,11 +43,6 @@ def empty_days(template: DataFrame, root: str, days: Iterable[dt.date]) -> None:
         empty.write.mode("overwrite").parquet(day_path(root, day))
 
 
-def write_day(df: DataFrame, root: str, day: dt.date) -> None:
-    """Replace day ``day`` of ``root`` with the rows of ``df`` (all of that day), even if none."""
-    df.where(F.col("batch_date") == F.lit(day)).drop("batch_date").write.mode("overwrite").parquet(day_path(root, day))
-
-
 def read_days(spark: SparkSession, root: str, ddl: str) -> DataFrame:
     """A day-partitioned dataset with its declared schema (``batch_date`` included).
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedline.functions.parsing import money_value, parse_timestamp_ntz
 from feedline.operators.cascade import split_by_keys
-from feedline.plans.loading import Target, incremental_load, load_pending
+from feedline.plans.loading import Target, incremental_load, load_pending, write_user_audit
 from feedline.plans.profiles import current_user_profiles
 from feedline.sinks.catalog import create_target_tables
 from feedline.sources.landing import feed_lines, parse_lines
@@ -58,3 +58,14 @@ def test_served_users_equal_the_current_profiles(spark, small_tables_dir, work_d
     assert all(spark.table(n).count() > 0 for n in names)
     for n in names:
         spark.sql(f"DROP TABLE {n}")
+
+
+def test_users_audit_of_mended_rows_is_emptied(spark, tmp_path):
+    day, root = dt.date(2022, 1, 1), str(tmp_path)
+    columns = "userid long, birthdate date, profileLevel int, gender int, updatedTime timestamp_ntz, batch_date date, source_file string"
+    row = (1, None, 1, 1, dt.datetime(2022, 1, 1, 5), day, "a.csv")
+    target = Target(f"{root}/target")
+    for copies in (2, 1):
+        spark.createDataFrame([row] * copies, columns).write.mode("overwrite").parquet(f"{root}/profile_updates.parquet")
+        write_user_audit(spark, root, [day], target)
+        assert spark.read.parquet(f"{target.audit}/batch_date={day}").count() == copies - 1
