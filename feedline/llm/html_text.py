@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 from zlib import crc32
 
@@ -38,48 +39,62 @@ BLOCKS = BOXES | {"html", "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "
 ENDS = {**{b: {"p"} for b in BLOCKS}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 
 
-@dataclass
+@dataclass(eq=False)
 class Node:
-    """An open element. ``path`` names its place in the site's style tree, if it is a box."""
+    """An element. ``place`` is a checksum of its path of boxes."""
 
     tag: str
-    path: str
+    over: Node | None
+    place: int
     beside: bool
     main: bool
     layout: int = 0
     content: int = 0
+    chars: int = 0
+
+    def branch(self) -> int:
+        """The place with its layout and content, in 64 bits."""
+        return (self.place << 32 | crc32(self.layout.to_bytes(4, "little"), self.content)) - (1 << 63)
+
+    def upwards(self) -> Iterator[Node]:
+        node: Node | None = self
+        while node:
+            yield node
+            node = node.over
 
 
 @dataclass
 class Page:
-    """The blocks of a page as (text, within a main element, places in the style tree), and the
-    boxes as (place, layout, content), both of the latter as checksums."""
+    """The root, the blocks as (text, innermost element), the boxes, the outermost article and main
+    elements and the first-rank headings. Elements that are never part of an article are left out."""
 
-    blocks: list[tuple[str, bool, tuple[str, ...]]] = field(default_factory=list)
-    boxes: list[tuple[str, int, int]] = field(default_factory=list)
+    root: Node
+    blocks: list[tuple[str, Node]]
+    boxes: list[Node]
+    articles: list[Node]
+    titles: list[Node]
 
 
 def read_page(html: str) -> Page:
     """Take a page apart in one pass. Unclosed elements end with the one around them."""
-    page, open_nodes, text, at = Page(), [Node("", "", False, False)], [], 0
+    root = Node("", None, 0, False, False)
+    page, open_nodes, text, at = Page(root, [], [], [], []), [root], [], 0
 
     def end_block() -> None:
         block = " ".join(unescape("".join(text)).split())
         text.clear()
-        if block:
-            top, mark = open_nodes[-1], crc32(block.encode("utf-8", "replace"))
+        if block and not open_nodes[-1].beside:
+            mark = crc32(block.encode("utf-8", "replace")).to_bytes(4, "little")
             for node in open_nodes:
-                node.content = crc32(mark.to_bytes(4, "little"), node.content)
-            if not top.beside:
-                page.blocks.append((block, top.main, tuple(dict.fromkeys(n.path for n in open_nodes))))
+                node.content = crc32(mark, node.content)
+                node.chars += len(block)
+            page.blocks.append((block, open_nodes[-1]))
 
     def close(count: int) -> None:
         for _ in range(count):
             if open_nodes[-1].tag in BLOCKS:
                 end_block()
-            node = open_nodes.pop()
-            if node.tag in BOXES and not open_nodes[-1].beside:
-                page.boxes.append((node.path, node.layout, node.content))
+            open_nodes.pop()
 
     while m := TAG.search(html, at):
         text.append(html[at : m.start()])
@@ -108,69 +123,83 @@ def read_page(html: str) -> Page:
                 break
         over = open_nodes[-1]
         over.layout = crc32(tag.encode(), over.layout)
-        labels = set(re.findall(r"[a-z]+", " ".join(LABEL.findall(m[3])).lower())) if m[3] else set()
-        main = over.main or tag in MAIN or bool(labels & MAIN_LABELS)
-        beside = tag in BESIDE or tag == "header" and not over.main or tag not in ("html", "body") and bool(labels & BESIDE_LABELS)
-        path = f"{over.path}/{'.'.join([tag, *sorted(labels)])}" if tag in BOXES else over.path
-        open_nodes.append(Node(tag, path, over.beside or beside, main and not beside))
+        names = set(" ".join(LABEL.findall(m[3])).replace('"', " ").replace("'", " ").lower().split()) if m[3] else set()
+        words = sorted(set(re.findall("[a-z]+", " ".join(names)))) if names else []
+        main = over.main or tag in MAIN or bool(names & MAIN_LABELS)
+        beside = over.beside or tag in BESIDE or tag == "header" and not over.main or tag not in ("html", "body") and not BESIDE_LABELS.isdisjoint(words)
+        place = crc32(f"/{'.'.join([tag, *words])}".encode(), over.place) if tag in BOXES else over.place
+        node = Node(tag, over, place, beside, main)
+        open_nodes.append(node)
+        if not beside:
+            if tag in BOXES:
+                page.boxes.append(node)
+            if main and not over.main:
+                page.articles.append(node)
+            if tag == "h1":
+                page.titles.append(node)
     text.append(html[at:])
     end_block()
     close(len(open_nodes) - 1)
     return page
 
 
-def main_text(html: str | None, template: set[str]) -> str:
-    """The article of a page, one line per block, without branches in ``template``.
-
-    Blocks within article or main elements are the article; a page without such elements
-    gives all blocks that no element or label marks as something else.
-    """
-    blocks = read_page(html or "").blocks
-    within = any(main for _, main, _ in blocks)
-    return "\n".join(b for b, main, places in blocks if main or not (within or template.intersection(places)))
+def main_text(html: str | None, template: set[int]) -> str:
+    """The article of a page, one line per block, without branches in ``template``."""
+    page = read_page(html or "")
+    gone = {box for box in page.boxes if box.branch() in template} if template else set()
+    blocks = [(text, list(node.upwards())) for text, node in page.blocks]
+    blocks = [(text, nodes) for text, nodes in blocks if gone.isdisjoint(nodes)]
+    return "\n".join(text for text, _ in blocks)
 
 
-def site_templates(pages: DataFrame, least_pages: int, importance: float) -> DataFrame:
-    """``host, template``: places in each host's style tree that carry little of its content.
+def site_templates(pages: DataFrame, importance: float) -> DataFrame:
+    """``host, template``: branches of each host's style tree that carry little of its content.
 
-    The trees of a host's distinct pages are laid over each other. The importance of a place is
-    the larger entropy of its layouts and of its contents over the pages that have it, as a
-    share of the largest possible one: 0 if always the same, 1 if always different.
+    The trees of a host's distinct pages are laid over each other. A branch is a place with a
+    layout and content. Found on n of the N pages that have its place, it carries the information
+    -ln(n / N), as a share of the largest possible one: 0 if on all pages, 1 if on one. The mean
+    over a place is its entropy. Few pages prove little, so one more observation is added: the
+    branch's share of the text of its pages, halfway to 1 within article and main elements.
     """
 
     def boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [
-                (host, page, *box)
-                for host, page, html in zip(*(c.to_pylist() for c in batch.columns), strict=True)
-                for box in read_page(html or "").boxes
-            ]
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "page", "place", "layout", "content"])
-
-    found = pages.select("host", F.xxhash64("html"), "html").mapInArrow(boxes, "host string, page long, place string, layout long, content long")
-    seen = found.distinct().groupBy("host", "place", "layout", "content").agg(F.count("*").alias("n"))
-    layouts = seen.groupBy("host", "place", "layout").agg(F.sum("n").alias("n"), F.sum(F.expr("n * ln(n)")).alias("same_content"))
-    places = layouts.groupBy("host", "place").agg(
-        F.sum("n").alias("pages"), F.sum("same_content").alias("content"), F.sum(F.expr("n * ln(n)")).alias("layout")
+            rows = []
+            for host, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                page, places = read_page(html or ""), set()
+                found = {box.branch(): box for box in page.boxes if box.chars}
+                for branch, box in found.items():
+                    share = box.chars / page.root.chars
+                    rows.append((host, page.root.content, box.place, branch, box.place not in places, (1 + share) / 2 if box.main else share))
+                    places.add(box.place)
+            columns = list(zip(*rows, strict=True)) or [()] * 6
+            kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.float64()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "page", "place", "branch", "first", "share"]
+            )
+
+    found = pages.select("host", "html").mapInArrow(boxes, "host string, page long, place long, branch long, first boolean, share double")
+    branches = written(
+        found.distinct().groupBy("host", "place", "branch").agg(F.count("*").alias("n"), F.count_if("first").alias("firsts"), F.avg("share").alias("share")),
+        "branches",
     )
-    entropy = "1 - least(content, layout) / (pages * ln(pages))"
-    low = places.filter(F.col("pages") >= least_pages).filter(F.expr(entropy) < importance)
-    return low.groupBy("host").agg(F.collect_set("place").alias("template"))
+    places = branches.groupBy("host", "place").agg(F.sum("firsts").alias("pages")).filter("pages >= 10")
+    carried = F.expr("(n * greatest(0, 1 - ln(n) / ln(pages)) + share) / (n + 1)")
+    low = branches.filter("n > 1").join(places, ["host", "place"]).filter(carried < importance)
+    return low.groupBy("host").agg(F.collect_set("branch").alias("template"))
 
 
-def extract_text(pages: DataFrame, least_pages: int = 10, importance: float = 0.2) -> DataFrame:
+def extract_text(pages: DataFrame, importance: float = 0.2) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages`` (page_id, url, html).
 
-    Marked elements (navigation, forms, adverts, comments and so on) never count as text.
-    Where a page does not mark its article either, the branches that its site repeats on
-    ``least_pages`` or more pages with little ``importance`` go as well. NULL and empty pages
-    give an empty text; pages without a host share one template.
+    Navigation, adverts, comments and so on go by their element or label, and on every page the
+    branches that its site repeats with little ``importance``, within articles too. What is left is
+    the text, also outside of article elements. NULL and empty pages give an empty text; pages
+    without a host share one template.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)", 1), F.lit("")))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    templates = written(site_templates(pages, least_pages, importance), "templates")
+    templates = written(site_templates(pages, importance), "templates")
     joined = pages.join(templates, "host", "left").select("page_id", "url", "html", "template")
     schema = joined.select("page_id", "url", F.lit("").alias("text")).schema
 

@@ -152,6 +152,20 @@ def test_article_without_its_surroundings(spark):
     assert {r.page_id: r.text for r in found} == {**{i: f"text {i}" for i in range(12)}, 12: ""}
 
 
+def extracted(spark, pages: list[str]) -> list[str]:
+    rows = [(i, "http://h/x", page) for i, page in enumerate(pages)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_repeated_boxes_go_within_articles_and_text_beside_them_stays(spark):
+    notice = "<div><p>Get our letter</p></div>"
+    pages = [f"<article><h1>t{i}</h1><div><p>{prose(9, i)}</p></div>{notice}<div>{prose(9, -i - 1)}</div></article>" for i in range(12)]
+    assert extracted(spark, pages) == [f"t{i}\n{prose(9, i)}\n{prose(9, -i - 1)}" for i in range(12)]
+    cards = [f"<div class=story><p>{prose(30, i)}</p></div><article>card {i}</article>" for i in range(12)]
+    assert all(prose(30, i) in text for i, text in enumerate(extracted(spark, cards)))
+
+
 def test_held_out_quality(spark, tables_dir):
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     found = quality.document_quality(spark, tables_dir).filter("held_out").join(labels, "doc_id")
