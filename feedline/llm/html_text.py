@@ -22,9 +22,9 @@ LABEL = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that are never part of an article, and those that hold one.
-BESIDE = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "svg", "template", "object", *RAW}
+BESIDE = {"head", "nav", "footer", "aside", "menu", "dialog", "button", "select", "svg", "template", "object", *RAW}
 MAIN = {"article", "main"}
-#: Words in a class, id or role that tell the same.
+#: Classes, ids and roles that tell the same, unless the element holds the article.
 BESIDE_LABELS = set(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice notices alert "
     "sidebar side menu nav navbar navigation breadcrumb breadcrumbs header masthead footer comment comments disqus "
@@ -33,7 +33,7 @@ BESIDE_LABELS = set(
 )
 MAIN_LABELS = {"main", "articlebody"}
 #: Elements that end the block before them and hold blocks of their own.
-BOXES = {"body", "div", "section", "ul", "ol", "dl", "table", "header", "center", "fieldset", "details", "figure", *MAIN, *BESIDE} - {"button", "select"}
+BOXES = {"body", "div", "section", "ul", "ol", "dl", "table", "header", "center", "fieldset", "details", "figure", "form", *MAIN, *BESIDE} - {"button", "select"}
 BLOCKS = BOXES | {"html", "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "tbody", "thead", "tfoot", "caption", "pre", "blockquote", "address", "figcaption", "hr", "summary"}
 #: An element of the first kind ends an open one of the second kind.
 ENDS = {**{b: {"p"} for b in BLOCKS}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
@@ -41,13 +41,15 @@ ENDS = {**{b: {"p"} for b in BLOCKS}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}
 
 @dataclass(eq=False)
 class Node:
-    """An element. ``place`` is a checksum of its path of boxes."""
+    """An element. ``place`` is a checksum of its path of boxes, ``label`` tells whether its class,
+    id or role names something beside the article: 2 as a whole, 1 as part of a longer name."""
 
     tag: str
     over: Node | None
     place: int
     beside: bool
     main: bool
+    label: int = 0
     layout: int = 0
     content: int = 0
     chars: int = 0
@@ -126,9 +128,15 @@ def read_page(html: str) -> Page:
         names = set(" ".join(LABEL.findall(m[3])).replace('"', " ").replace("'", " ").lower().split()) if m[3] else set()
         words = sorted(set(re.findall("[a-z]+", " ".join(names)))) if names else []
         main = over.main or tag in MAIN or bool(names & MAIN_LABELS)
-        beside = over.beside or tag in BESIDE or tag == "header" and not over.main or tag not in ("html", "body") and not BESIDE_LABELS.isdisjoint(words)
+        beside = over.beside or tag in BESIDE or tag == "header" and not over.main
         place = crc32(f"/{'.'.join([tag, *words])}".encode(), over.place) if tag in BOXES else over.place
         node = Node(tag, over, place, beside, main)
+        if tag == "form" or names & (BESIDE_LABELS - {"header"} if over.main else BESIDE_LABELS):
+            node.label = 2
+        elif not main and not BESIDE_LABELS.isdisjoint(words):
+            node.label = 1
+        if tag in ("html", "body"):
+            node.label = 0
         open_nodes.append(node)
         if not beside:
             if tag in BOXES:
@@ -144,12 +152,31 @@ def read_page(html: str) -> Page:
 
 
 def main_text(html: str | None, template: set[int]) -> str:
-    """The article of a page, one line per block, without branches in ``template``."""
+    """The article of a page, one line per block, without branches in ``template``.
+
+    Labelled elements go too, except one that holds the article: most of the text that is left,
+    and all article and main elements or, on a page without these, all first-rank headings.
+    A label that is only part of a longer name counts outside of articles, and even there not for
+    an element with most of the text or a heading.
+    """
     page = read_page(html or "")
     gone = {box for box in page.boxes if box.branch() in template} if template else set()
     blocks = [(text, list(node.upwards())) for text, node in page.blocks]
     blocks = [(text, nodes) for text, nodes in blocks if gone.isdisjoint(nodes)]
-    return "\n".join(text for text, _ in blocks)
+    labelled = {node for _, nodes in blocks for node in nodes if node.label}
+    if labelled:
+        held: Counter[Node] = Counter()
+        for text, nodes in blocks:
+            held.update(dict.fromkeys(labelled.intersection(nodes), len(text)))
+        half = sum(len(text) for text, _ in blocks) / 2
+        marks = page.articles or page.titles
+        inside = Counter(node for mark in marks for node in mark.upwards())
+        titled = {node for title in page.titles for node in title.upwards()}
+        for node in labelled:
+            whole = held[node] > half and 0 < len(marks) == inside[node]
+            if not (whole or node.label == 1 and (held[node] > half or node in titled)):
+                gone.add(node)
+    return "\n".join(text for text, nodes in blocks if gone.isdisjoint(nodes))
 
 
 def site_templates(pages: DataFrame, importance: float) -> DataFrame:

@@ -166,6 +166,18 @@ def test_repeated_boxes_go_within_articles_and_text_beside_them_stays(spark):
     assert all(prose(30, i) in text for i, text in enumerate(extracted(spark, cards)))
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<div class='content-with-sidebar'><article><h1>t</h1><p>a b c</p></article></div>", "t\na b c"),
+    ("<div class='widget'><article><p>a b c</p></article></div><div class='ad'>x</div>", "a b c"),
+    ("<article class='post no-comments'><div class='article-header'><h1>t</h1></div><p>a b c</p></article>", "t\na b c"),
+    ("<article><p>a</p></article><div class='comments'><article>longer than a</article></div>", "a"),
+    ("<h1>t</h1><p>a b c d e f</p><div class='related-posts'>x</div>", "t\na b c d e f"),
+    ("<form id=f><h1>t</h1><p>a b c</p></form>", "t\na b c"),
+])
+def test_labels_never_discard_the_article(page, text):
+    assert html_text.main_text(page, set()) == text
+
+
 def test_held_out_quality(spark, tables_dir):
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     found = quality.document_quality(spark, tables_dir).filter("held_out").join(labels, "doc_id")
