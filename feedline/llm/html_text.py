@@ -210,7 +210,7 @@ def site_templates(pages: DataFrame, importance: float) -> DataFrame:
         found.distinct().groupBy("host", "place", "branch").agg(F.count("*").alias("n"), F.count_if("first").alias("firsts"), F.avg("share").alias("share")),
         "branches",
     )
-    places = branches.groupBy("host", "place").agg(F.sum("firsts").alias("pages")).filter("pages >= 10")
+    places = branches.groupBy("host", "place").agg(F.sum("firsts").alias("pages")).filter("pages > 1")
     carried = F.expr("(n * greatest(0, 1 - ln(n) / ln(pages)) + share) / (n + 1)")
     low = branches.filter("n > 1").join(places, ["host", "place"]).filter(carried < importance)
     return low.groupBy("host").agg(F.collect_set("branch").alias("template"))

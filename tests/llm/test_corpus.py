@@ -178,6 +178,14 @@ def test_labels_never_discard_the_article(page, text):
     assert html_text.main_text(page, set()) == text
 
 
+@pytest.mark.parametrize("count", [2, 3, 9])
+def test_few_pages_show_what_a_site_repeats(spark, count):
+    pages = [f"<div><p>same</p></div><section><p>{prose(9, i)}</p></section>" for i in range(count)]
+    assert extracted(spark, pages) == [prose(9, i) for i in range(count)]
+    copies = [f"<section><p>{prose(9, 1)}</p></section><div>{i}</div>" for i in range(2)]
+    assert extracted(spark, copies) == [f"{prose(9, 1)}\n{i}" for i in range(2)]
+
+
 def test_held_out_quality(spark, tables_dir):
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     found = quality.document_quality(spark, tables_dir).filter("held_out").join(labels, "doc_id")
