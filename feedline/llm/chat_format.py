@@ -83,20 +83,23 @@ def canonical_turns(records: DataFrame) -> Column:
 
     ``records`` may mix layouts, as a table read from JSON lines does: absent fields are
     NULL. For each layout the record's fingerprint over the layout's fields is compared with
-    that of a record that has them all. Other columns do not matter, whatever their names. A
-    record that fits no layout gives NULL. Roles of other naming schemes are mapped to
-    system, user and assistant.
+    that of a record that has them all. Other columns do not matter, whatever their names. An
+    array of messages without any role or any text still has turns: it takes the layout of its
+    texts, or else the first with an array of that name. A record that fits no layout gives
+    NULL. Roles of other naming schemes are mapped to system, user and assistant.
     """
     known = {p for p, kind in field_paths(records.schema).items() if isinstance(kind, T.StringType)}
-    chosen = F.lit(None).cast(TURNS)
-    for layout in reversed(LAYOUTS):
+    whole, texts, arrays = [], [], []
+    for layout in LAYOUTS:
         need = sorted(layout.paths() - set(layout.optional))
         if not set(need) <= known:
             continue
         fits = fingerprint(need) == fingerprint(need, present=lambda _: F.lit(True))
         if layout.items:
             role, text = layout.turns[0]
-            turns = F.transform(F.col(f"`{layout.items}`"), lambda m: F.struct(m[role].alias("role"), m[text].alias("text")))
+            turns = F.transform(F.col(f"`{layout.items}`"), lambda m: F.struct(m[role].alias("role"), m[text].alias("text"))).cast(TURNS)
+            texts.append(F.when(_present(f"{layout.items}[].{text}"), turns))
+            arrays.append(turns)
         else:
             parts = []
             for role, fields in layout.turns:
@@ -105,7 +108,8 @@ def canonical_turns(records: DataFrame) -> Column:
                 turn = F.struct(F.lit(role).alias("role"), text.alias("text"))
                 parts.append(turn if role != "system" else F.when(text != "", turn))
             turns = F.filter(F.array(*parts), lambda t: t.isNotNull())
-        chosen = F.when(fits, turns.cast(TURNS)).otherwise(chosen)
+        whole.append(F.when(fits, turns.cast(TURNS)))
+    chosen = F.coalesce(*whole, *texts, *arrays, F.lit(None).cast(TURNS))
     names = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
     return F.transform(
         chosen,

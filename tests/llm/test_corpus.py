@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
@@ -132,6 +133,19 @@ def test_layouts_and_markers_survive_formatting(spark):
     ]
 
 
+def test_turns_without_any_text_or_role_are_kept(spark):
+    turns = [(1, 0, "user", None), (2, 0, None, "a"), (2, 1, None, "b"), (3, 0, None, None), (4, 0, "user", "c")]  # made-up turns
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    found = {r.conv_id: r for r in chat_format.formatted_conversations(df).collect()}
+    for i, lines in {1: "user\n\n", 2: "\na\n\nb\n", 3: "\n\n", 4: "user\nc\n"}.items():
+        assert found[i].turns_sha256 == hashlib.sha256(lines.encode()).hexdigest() and found[i].loss_chars == 0
+    messages = "messages array<struct<role:string,content:string,text:string>>"
+    df = spark.createDataFrame([([(None, None, "x")],), ([("user", None, None)],), ([],), (None,)], messages)
+    assert [r[0] for r in chat_format.format_chat(df).select("formatted").collect()] == [
+        "<|role|><|text|>x<|end|>", "<|role|>user<|text|><|end|>", "", None,
+    ]
+
+
 def test_secrets_and_checksums(spark):
     body = "a1B2" * 7 + "zz"  # made-up credentials
     value, check = zlib.crc32(body.encode()), ""
