@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 
@@ -13,60 +12,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from feedline.llm.byte_pairs import byte_pairs
+from feedline.llm.chunk_table import blocks
 from feedline.llm.tables import read_table, written
 
-#: A byte-level tokenizer always starts a new word at a space followed by something else.
-WORDS = re.compile(r" (?=\S)")
-CACHED_WORDS = 1_000_000
 END_OF_DOCUMENT = 0
 
 
-class WordCache:
-    """Token ids of texts, word by word: each distinct word is tokenised once per worker.
-
-    Ids are little-endian unsigned 32-bit integers. Byte-level tokenizers never merge across
-    words, so joining the words' ids gives the ids of the whole text. The cache stops growing
-    at ``CACHED_WORDS``; other words are tokenised each time.
-    """
-
-    loaded: dict[str, WordCache] = {}
-
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str | tuple[str], bytes] = {}
-
-    @classmethod
-    def of(cls, path: str) -> WordCache:
-        if path not in cls.loaded:
-            cls.loaded[path] = cls(path)
-        return cls.loaded[path]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text. Cached words are meant with the space before them; the first
-        word of a text, which has none, is kept as a tuple."""
-        split = []
-        for text in texts:
-            words = WORDS.split(text)
-            words[0] = (words[0],)
-            split.append(words)
-        known = self.known
-        new = list(set().union(*split) - known.keys())
-        if new:
-            plain = [" " + w if isinstance(w, str) else w[0] for w in new]
-            whole = self.tokenizer.encode(plain, is_pretokenized=True, add_special_tokens=False)
-            edges = (4 * np.searchsorted(np.array(whole.word_ids, np.int64), np.arange(len(new) + 1))).tolist()
-            data = np.array(whole.ids, "<u4").tobytes()
-            known.update((w, data[a:b]) for w, a, b in zip(new, edges, edges[1:], strict=False))
-        ids = [b"".join(map(known.__getitem__, words)) for words in split]
-        if len(known) > CACHED_WORDS:
-            for word in new:
-                del known[word]
-        return ids
-
-
 class OpenWindows:
     """A fixed number of sequences that still take pieces."""
 
@@ -117,13 +70,13 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 1024, windows: int = 64, m
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        words, opened = WordCache.of(tokenizer), OpenWindows(size, windows, part << 32)
+        opened = OpenWindows(size, windows, part << 32)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                some, rows = batch.slice(at, 1000), []
-                texts = [t or "" for t in some.column(1).to_pylist()]
-                for doc, ids in zip(some.column(0).to_pylist(), words.encode(texts), strict=True):
-                    ids += END_OF_DOCUMENT.to_bytes(4, "little")
+            for block in blocks(batch, 1):
+                rows = []
+                tokens = byte_pairs(tokenizer).encode(block.column(1).to_pylist())
+                for doc, ids in zip(block.column(0).to_pylist(), tokens, strict=True):
+                    ids = np.append(ids, END_OF_DOCUMENT).astype("<u4").tobytes()
                     total = len(ids) // 4
                     for start in range(0, total, size):
                         part_ids = ids[4 * start : 4 * (start + size)]

@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from feedline.llm import chat_format, decontamination, exact_dedup, html_text, near_dedup, packing, quality, repeated_text, secrets, sharding
 from feedline.llm.tables import ROW
@@ -97,7 +98,7 @@ def test_benchmark_words_are_found_and_cut(spark, docs):
 
 def test_pieces_rebuild_the_token_ids(docs):
     rows = packing.pack(docs, packing.default_tokenizer(), size=64, windows=2).collect()
-    whole = packing.WordCache.of(packing.default_tokenizer()).tokenizer
+    whole = Tokenizer.from_file(packing.default_tokenizer())
     pieces = sorted((r.start, bytes(r.ids)) for r in rows if r.doc_id == 4)
     assert np.frombuffer(b"".join(p for _, p in pieces), "<u4").tolist() == [*whole.encode(prose(300, 2)).ids, 0]
     used: dict[int, list] = {}
