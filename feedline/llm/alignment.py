@@ -22,7 +22,9 @@ from feedline.llm.tables import ROW, numbered, read_table, written
 ID_BITS = 20
 #: Tokens whose bytes are compared at a time.
 ROWS = 1 << 16
-#: Links of pairs that are looked up without a shuffle; the rarer ones are joined.
+#: Bytes of text aligned at a time; they take some hundred times as much memory.
+TEXT_BYTES = 1 << 20
+#: Pairs whose links are looked up without a shuffle; links of rarer ones are joined.
 FREQUENT_PAIRS = 1 << 18
 
 
@@ -181,7 +183,7 @@ def aligned(docs: DataFrame, tokenizer: str, model: str) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, 2):
+            for block in blocks(batch, 2, TEXT_BYTES):
                 found = [c.cast(f.type) for c, f in zip(aligner(tokenizer, model).align(block.column(2)), fields, strict=True)]
                 yield pa.RecordBatch.from_arrays([*block.columns[:2], *found], [ROW, "doc_id", *fields.names])
 

@@ -11,11 +11,11 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 4 << 20
 
 
-def blocks(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` whose strings in ``column`` take about ``BLOCK_BYTES`` together; a
+def blocks(batch: pa.RecordBatch, column: int, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` whose strings in ``column`` take about ``size`` bytes together; a
     longer string has a slice of its own."""
     sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
-    number = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
+    number = np.cumsum(sizes, dtype=np.int64) // size
     edges = np.concatenate([[0], np.flatnonzero(np.diff(number)) + 1, [len(batch)]])
     for a, b in zip(edges, edges[1:], strict=False):
         yield batch.slice(a, b - a)
