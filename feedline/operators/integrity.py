@@ -100,38 +100,3 @@ def domain_counts(df: DataFrame, table: str, limits: Sequence[tuple[str, int]],
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(table).alias("table_name"), "column_name", "rule", "value", "rows")
     )
-
-
-def distinct_rows_per_key(df: DataFrame, key: str, days: Sequence[str] = ("batch_date",)) -> DataFrame:
-    """Keys of a day carried by two or more *different* rows (identical copies count once).
-
-    Distinct rows are combined map-side first, so a key delivered as many identical copies
-    costs no more than one row per distinct version.
-    """
-    return (
-        df.where(F.col(key).isNotNull())
-        .distinct()
-        .groupBy(*days, key)
-        .agg(F.count(F.lit(1)).alias("_versions"))
-        .where(F.col("_versions") >= 2)
-        .select(*days, key, F.lit(True).alias("_key_clash"))
-    )
-
-
-def earlier_keys(staged: DataFrame, key: str, batch: DataFrame | None = None, newest=None) -> DataFrame:
-    """First day in the staged history of each key (for 'already present earlier' checks).
-
-    With ``batch``, only the keys occurring in the batch are looked up, and only history
-    days before the batch's newest day are read (a later day can never be earlier): the
-    history is semi-joined to the batch's distinct keys before it is aggregated, so the
-    shuffle carries the batch's keys, not the whole history's, and Spark can prune the
-    history scan with a runtime filter built from the batch keys. ``newest`` saves the
-    look-up of the batch's newest day when the caller knows it.
-    """
-    history = staged.where(F.col(key).isNotNull())
-    if batch is not None:
-        if newest is None:
-            newest = batch.agg(F.max("batch_date")).first()[0]
-        keys = batch.where(F.col(key).isNotNull()).select(key).distinct()
-        history = history.where(F.col("batch_date") < F.lit(newest)).join(keys, key, "left_semi")
-    return history.groupBy(key).agg(F.min("batch_date").alias("_first_day"))

@@ -11,10 +11,10 @@ Reasons, each a separate rule of the target table:
 ``repeat``    an identical copy of another row; one copy stays acceptable
 
 Every input row yields exactly one output row, so accepted plus quarantined rows equal
-the input. Identical copies are told apart by a row id assigned at the scan; the copy
-with the smallest id is the one kept. Copies are combined per distinct row map-side, and
-the flags join back on the unique row id, so a row repeated very many times never lands
-in one task.
+the input. The batch is read once: identical copies are combined into one row with their
+number, partly before the shuffle, so a row repeated very many times costs one row. The
+distinct rows of a key then lie next to each other, where neighbours of the same day are a
+clash. At the end every row is repeated as often as it was delivered.
 """
 
 from __future__ import annotations
@@ -22,12 +22,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedline.functions.parsing import amount_violation
 from feedline.operators.broadcast import small_side
-from feedline.operators.integrity import distinct_rows_per_key, too_long
+from feedline.operators.integrity import too_long
 
 
 @dataclass(frozen=True)
@@ -50,21 +50,20 @@ def _any(conds: Sequence[Column]) -> Column:
     return out
 
 
-def left_join_non_null(df: DataFrame, other: DataFrame, on: Sequence[str], key: str) -> DataFrame:
-    """``df`` left-joined to ``other`` on ``on``; rows with a NULL ``key`` match nothing.
+COPIES_AT_ONCE = 10_000
 
-    All NULL keys would hash to one shuffle partition. Instead, the join key of a NULL
-    row is replaced by a value no row of ``other`` can carry - the row's id, tagged - so
-    those rows spread evenly and still find no partner, in the same single join.
-    ``df`` must carry the row id ``_rid``.
-    """
-    salted = F.when(F.col(key).isNull(), F.concat(F.lit("\u0000"), F.col("_rid").cast("string"))).otherwise(
-        F.col(key).cast("string")
-    )
-    left = df.withColumn("_jk", salted)
-    right = other.withColumn("_jk", F.col(key).cast("string")).drop(key)
-    rest = [c for c in on if c != key]
-    return left.join(right, [*rest, "_jk"], "left").drop("_jk")
+
+def spread_key(key: str, cols: Sequence[str]) -> Column:
+    """The key as text; rows without one get a value of their own that no key can have, so that
+    they are spread over all tasks and match nothing."""
+    return F.coalesce(F.col(key).cast("string"), F.concat(F.lit("\u0000"), F.xxhash64(*cols).cast("string")))
+
+
+def repeated(df: DataFrame, copies: str) -> DataFrame:
+    """Each row ``copies`` times, numbered from 0 in ``_copy``; no array is longer than ``COPIES_AT_ONCE``."""
+    starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(copies) - 1, F.lit(COPIES_AT_ONCE).cast("bigint")))
+    last = F.least(F.col("_from") + COPIES_AT_ONCE, F.col(copies)) - 1
+    return df.withColumn("_from", starts).withColumn("_copy", F.explode(F.sequence("_from", last))).drop("_from")
 
 
 def with_reasons(
@@ -80,11 +79,10 @@ def with_reasons(
     """``df`` with ``reasons`` (sorted array, empty when accepted) and ``accepted``.
 
     ``first_days`` (``key``, ``_first_day``) flags keys first seen before the row's
-    ``batch_date`` as ``earlier``.
+    ``batch_date`` as ``earlier``. The key check needs ``repeats``: it counts distinct rows.
     """
     cols = df.columns
-    base = df.withColumn("_rid", F.monotonically_increasing_id())
-    work = base
+    work = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")) if repeats else df
     reasons = [_reason(_any([F.col(c).isNull() for c in required]), "required")]
     if limits:
         reasons.append(_reason(_any([F.coalesce(too_long(F.col(c), n), F.lit(False)) for c, n in limits]), "length"))
@@ -99,15 +97,16 @@ def with_reasons(
         work = work.join(keys, F.col(check.column) == F.col(f"_pk{i}"), "left").drop(f"_pk{i}")
         reasons.append(_reason(F.col(check.column).isNotNull() & F.col(flag).isNull(), "orphan"))
     if key is not None:
-        clashes = distinct_rows_per_key(df, key)
-        work = left_join_non_null(work, clashes, ["batch_date", key], key)
-        reasons.append(_reason(F.coalesce(F.col("_key_clash"), F.lit(False)), "key"))
+        work = work.withColumn("_key", spread_key(key, cols))
+        same_key = Window.partitionBy("_key").orderBy("batch_date")
+        beside = [f("batch_date").over(same_key) == F.col("batch_date") for f in (F.lag, F.lead)]
+        work = work.withColumn("_clash", F.col(key).isNotNull() & _any([F.coalesce(b, F.lit(False)) for b in beside]))
+        reasons.append(_reason(F.col("_clash"), "key"))
         if first_days is not None:
-            work = left_join_non_null(work, first_days, [key], key)
+            work = work.join(first_days.withColumnRenamed(key, "_key"), "_key", "left")
             reasons.append(_reason(F.col("_first_day") < F.col("batch_date"), "earlier"))
     if repeats:
-        firsts = base.groupBy(*cols).agg(F.min("_rid").alias("_rid")).withColumn("_first_copy", F.lit(True))
-        work = work.join(firsts.select("_rid", "_first_copy"), "_rid", "left")
-        reasons.append(_reason(F.col("_first_copy").isNull(), "repeat"))
+        work = repeated(work, "_copies")
+        reasons.append(_reason(F.col("_copy") > 0, "repeat"))
     listed = F.array_sort(F.array_compact(F.array(*reasons)))
     return work.select(*cols, listed.alias("reasons")).withColumn("accepted", F.size("reasons") == 0)

@@ -21,14 +21,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.operators.conform import AMOUNT_PARSERS, conform
-from feedline.operators.integrity import earlier_keys
 from feedline.operators.latest import latest_per_key
 from feedline.operators.lookup import code_lookup, decode
 from feedline.operators.merchants import known_merchants, padded_merchants
 from feedline.operators.quarantine import ParentCheck, with_reasons
 from feedline.plans.checks import transaction_reasons
 from feedline.plans.ledger import pending_staged_days
-from feedline.session import new_work_dir
+from feedline.plans.profiles import CURRENT_DDL, current_versions, decoded
+from feedline.session import new_work_dir, stored
+from feedline.sinks.key_index import KeyIndex
+from feedline.sinks.keyed import KeyedTable
 from feedline.sinks.parquet import empty_days, read_days, write_days
 from feedline.sources.tables import feed_day, feed_days, latest_batch_date, read_dimension, read_table, run_load_time, staged_feed
 from feedline.specs import (
@@ -78,6 +80,9 @@ class Target:
     def quarantine(self, feed: str) -> str:
         return f"{self.root}/_quarantine/{feed}"
 
+    def keys(self, feed: str) -> str:
+        return f"{self.root}/_keys/{feed}"
+
     @property
     def ledger(self) -> str:
         return f"{self.root}/_ledger"
@@ -94,7 +99,7 @@ class Target:
 # --- check phase -------------------------------------------------------------------------
 
 
-def check_users(spark: SparkSession, tables_dir: str, rows: DataFrame, load_time: dt.datetime, newest: dt.date | None = None) -> DataFrame:
+def check_users(spark: SparkSession, tables_dir: str, rows: DataFrame, load_time: dt.datetime, first_days: DataFrame | None = None) -> DataFrame:
     """Newest users rows per day with gender decoded, conformed, with quarantine reasons.
 
     Quarantined: a NULL user or time, a user with two or more newest rows (a tie, identical
@@ -127,7 +132,7 @@ def check_users(spark: SparkSession, tables_dir: str, rows: DataFrame, load_time
     return _checked_target(decoded, USERS, load_time)
 
 
-def check_promotions(spark: SparkSession, tables_dir: str, rows: DataFrame, load_time: dt.datetime, newest: dt.date | None = None) -> DataFrame:
+def check_promotions(spark: SparkSession, tables_dir: str, rows: DataFrame, load_time: dt.datetime, first_days: DataFrame | None = None) -> DataFrame:
     """Voucher uses of the given days, conformed, with quarantine reasons.
 
     Quarantined: NULL required values, over-long code or status, unknown campaign, a code
@@ -142,19 +147,18 @@ def check_promotions(spark: SparkSession, tables_dir: str, rows: DataFrame, load
         limits=spec.limits,
         parent_checks=[ParentCheck("campaignID", campaigns.select("campaignID"), campaign_rows)],
         key=spec.key,
-        first_days=earlier_keys(staged_feed(spark, tables_dir, PROMOTIONS), spec.key, rows, newest),
+        first_days=first_days,
     )
     return _checked_target(verdicts, PROMOTIONS, load_time)
 
 
-def check_transactions(spark: SparkSession, tables_dir: str, rows: DataFrame, load_time: dt.datetime, newest: dt.date | None = None) -> DataFrame:
+def check_transactions(spark: SparkSession, tables_dir: str, rows: DataFrame, load_time: dt.datetime, first_days: DataFrame | None = None) -> DataFrame:
     """Payments of the given days, conformed (amount parsed), with quarantine reasons.
 
     The reasons of :func:`feedline.plans.checks.quarantine_split`, plus ``earlier`` for a
     payment id already delivered on an earlier day. Unknown merchant apps load.
     """
-    first = earlier_keys(staged_feed(spark, tables_dir, TRANSACTIONS), "transId", rows, newest)
-    verdicts = transaction_reasons(spark, tables_dir, rows, first_days=first)
+    verdicts = transaction_reasons(spark, tables_dir, rows, first_days=first_days)
     return _checked_target(verdicts, TRANSACTIONS, load_time, AMOUNT_PARSERS)
 
 
@@ -168,6 +172,16 @@ def _checked_target(verdicts: DataFrame, feed: str, load_time: dt.datetime, pars
     return conform(body, TARGET_COLUMNS[feed], load_time, drop=(), keep=VERDICT_COLUMNS, parsers=parsers)
 
 
+def first_staged_days(spark: SparkSession, tables_dir: str, feed: str, days: list[dt.date], target: Target) -> DataFrame | None:
+    """The first staged day of every key before the newest of ``days``, for feeds whose keys must
+    be new. The target's key index is brought up to date with ``days`` on the way."""
+    if feed == USERS:
+        return None
+    key, index = FEED_SPECS[feed].key, KeyIndex(spark, target.keys(feed))
+    index.update(staged_feed(spark, tables_dir, feed), key, days)
+    return index.first_days(key, max(days))
+
+
 CHECKS = {USERS: check_users, PROMOTIONS: check_promotions, TRANSACTIONS: check_transactions}
 
 
@@ -178,7 +192,7 @@ def check_days(spark: SparkSession, tables_dir: str, feed: str, days: list[dt.da
     is emptied, so no verdict of an earlier attempt survives.
     """
     rows = staged_feed(spark, tables_dir, feed).where(F.col("batch_date").isin(days))
-    verdicts = CHECKS[feed](spark, tables_dir, rows, load_time, max(days))
+    verdicts = CHECKS[feed](spark, tables_dir, rows, load_time, first_staged_days(spark, tables_dir, feed, days, target))
     seen = Observation(f"checked_{feed}")
     write_days(verdicts.observe(seen, F.collect_set("batch_date").alias("days")), target.checked(feed))
     stored = read_checked(spark, target, feed).where(F.col("batch_date").isin(days))
@@ -370,7 +384,7 @@ def load_pending(
             write_user_audit(spark, tables_dir, todo[feed], target)
         publish_days(spark, feed, todo[feed], load_time, target, record=record)
     if USERS in feeds and record:
-        rebuild_served_users(spark, tables_dir, target)
+        serve_users(spark, tables_dir, target, todo[USERS])
 
 
 def recorded_days(spark: SparkSession, tables_dir: str, target: Target) -> DataFrame:
@@ -380,17 +394,31 @@ def recorded_days(spark: SparkSession, tables_dir: str, target: Target) -> DataF
     )
 
 
-def rebuild_served_users(spark: SparkSession, tables_dir: str, target: Target) -> None:
-    """Rebuild the served users table: each user's current profile over all recorded days.
+def served_table(spark: SparkSession, target: Target) -> KeyedTable:
+    return KeyedTable(spark, target.served_users, "userid", CURRENT_DDL)
 
-    It is built from the staged rows, ties included, whenever a load ends, also one that finds
-    nothing to load. A run that stopped before this step is thus made good by the next one.
-    """
-    from feedline.plans.profiles import current_profiles
 
-    days = recorded_days(spark, tables_dir, target).where(F.col("feed") == USERS).select("batch_date").distinct()
-    staged = staged_feed(spark, tables_dir, USERS).join(days, "batch_date", "left_semi")
-    current_profiles(staged, spark, tables_dir).write.mode("overwrite").parquet(target.served_users)
+def serve_users(spark: SparkSession, tables_dir: str, target: Target, days: list[dt.date] = ()) -> None:
+    """Merge recorded users days into the served users: those not merged yet, and ``days``.
+
+    The served table keeps each user's current profile, ties included. Only new days are read
+    and only the buckets of their users rewritten. A run that stopped before this step, or
+    within it, is made good by the next one; a day merged twice changes nothing.
+    """
+    done_path = f"{target.served_users}/days"
+    recorded = recorded_days(spark, tables_dir, target).where(F.col("feed") == USERS).select("batch_date").distinct()
+    missing = recorded.join(read_days(spark, done_path, "batch_date date"), "batch_date", "left_anti")
+    todo = sorted({r[0] for r in missing.collect()} | set(days))
+    if not todo:
+        return
+    rows = staged_feed(spark, tables_dir, USERS).where(F.col("batch_date").isin(todo))
+    served_table(spark, target).merge(stored(current_versions(rows), "served_users"), current_versions)
+    spark.createDataFrame([(d,) for d in todo], "batch_date date").coalesce(1).write.mode("append").parquet(done_path)
+
+
+def read_served_users(spark: SparkSession, tables_dir: str, target: Target) -> DataFrame:
+    """The served users table: each user's current profile over all recorded days, gender decoded."""
+    return decoded(served_table(spark, target).read(), spark, tables_dir)
 
 
 def incremental_load(

@@ -22,7 +22,8 @@ def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "profile_updates")
 
 
-def _decoded(df: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
+def decoded(df: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``df`` with the gender code replaced by its label, NULL for NULL or unknown codes."""
     lookup, rows = code_lookup(read_table(spark, tables_dir, "code_labels"), GENDER)
     return decode(df, "gender", lookup, rows, on_missing="null")
 
@@ -35,7 +36,7 @@ def latest_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     every time is NULL), then decode gender (NULL for NULL or unknown codes).
     """
     newest = L.latest_per_key(_profiles(spark, tables_dir), DAY_KEY, "updatedTime")
-    return _decoded(newest, spark, tables_dir).select(*PROFILE_COLUMNS, "batch_date")
+    return decoded(newest, spark, tables_dir).select(*PROFILE_COLUMNS, "batch_date")
 
 
 def current_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,12 +49,21 @@ def current_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_profiles(_profiles(spark, tables_dir), spark, tables_dir)
 
 
-def current_profiles(df: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current profile per user of any profile change log (see :func:`current_user_profiles`)."""
+CURRENT_DDL = "userid bigint, birthdate date, profileLevel int, gender int, updatedTime timestamp_ntz, batch_date date"
+
+
+def current_versions(df: DataFrame) -> DataFrame:
+    """Current profile versions of a change log, gender as its code: the newest time of each
+    user, ties kept, each version once with the first day it arrived on. Parts of the log may be
+    reduced first and their results together, in any order."""
     clean = df.where(F.col("userid").isNotNull() & F.col("updatedTime").isNotNull())
     newest = L.latest_per_key(clean, ["userid"], "updatedTime")
-    versions = newest.groupBy(*PROFILE_COLUMNS).agg(F.min("batch_date").alias("batch_date"))
-    return _decoded(versions, spark, tables_dir).select(*PROFILE_COLUMNS, "batch_date")
+    return newest.groupBy(*PROFILE_COLUMNS).agg(F.min("batch_date").alias("batch_date"))
+
+
+def current_profiles(df: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current profile per user of any profile change log (see :func:`current_user_profiles`)."""
+    return decoded(current_versions(df), spark, tables_dir).select(*PROFILE_COLUMNS, "batch_date")
 
 
 def latest_with_ties(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LOAD_TIME_CONF = "feedline.loadTime"
 
@@ -65,6 +65,14 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/feedline/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once below the shared checkpoint folder and read back, for results that
+    are used more than once."""
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def configured_load_time(spark: SparkSession) -> dt.datetime | None:
     """The load time set for this run in ``feedline.loadTime``, if any.
 

@@ -12,7 +12,7 @@ Output of an ingest at ``<out>``:
 ``staged/stream_batch=<id>/batch_date=<day>/``   accepted rows, staged columns
 ``quarantine/stream_batch=<id>/``                 rejected lines with their reason
 ``rejected_files/stream_batch=<id>/``             files whose header is wrong
-``served/v=<id>/``                                (users) current profiles after batch ``id``
+``served/``                                       (users) current profiles; a batch rewrites the buckets of its users
 """
 
 from __future__ import annotations
@@ -23,14 +23,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.operators.latest import latest_per_key
-from feedline.plans.profiles import PROFILE_COLUMNS
+from feedline.plans.profiles import CURRENT_DDL, current_versions
+from feedline.session import stored
+from feedline.sinks.keyed import KeyedTable
 from feedline.sources.landing import feed_lines, parse_lines
 from feedline.sources.text_lines import number_lines
 from feedline.specs import FEED_SPECS, STAGED_COLUMNS, USERS
 
-SERVED_SEED = -1
-
 
 def landing_stream(spark: SparkSession, area: str, feed: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Streaming lines of the ``.csv`` files below ``<area>/landing/<feed>/``.
@@ -58,16 +57,8 @@ def relative_landing_path(path: F.Column) -> F.Column:
     return F.regexp_extract(path, r"(landing/[^/]+/[^/]+/[^/]+)$", 1)
 
 
-def current_versions(rows: DataFrame) -> DataFrame:
-    """Current profile versions (codes kept): newest time per user, ties kept, each
-    version once with the first day it arrived on."""
-    clean = rows.where(F.col("userid").isNotNull() & F.col("updatedTime").isNotNull())
-    newest = latest_per_key(clean, ["userid"], "updatedTime")
-    return newest.groupBy(*PROFILE_COLUMNS).agg(F.min("batch_date").alias("batch_date"))
-
-
-def served_path(out: str, version: int) -> str:
-    return f"{out}/served/v={version}"
+def served_table(spark: SparkSession, out: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out}/served", "userid", CURRENT_DDL)
 
 
 def batch_writer(spark: SparkSession, feed: str, out: str) -> Callable[[DataFrame, int], None]:
@@ -86,11 +77,8 @@ def batch_writer(spark: SparkSession, feed: str, out: str) -> Callable[[DataFram
                 f"{out}/rejected_files/stream_batch={batch_id}"
             )
             if feed == USERS:
-                previous = spark.read.parquet(served_path(out, batch_id - 1 if batch_id > 0 else SERVED_SEED))
                 fresh = spark.read.schema(_staged_ddl(feed)).parquet(f"{out}/staged/stream_batch={batch_id}")
-                fresh = fresh.select(*PROFILE_COLUMNS, "batch_date")
-                current_versions(previous.unionByName(fresh)).write.mode("overwrite").parquet(served_path(out, batch_id))
-                _log_version(spark, out, batch_id)
+                served_table(spark, out).merge(stored(current_versions(fresh), "served_users"), current_versions)
         finally:
             lines.unpersist()
 
@@ -108,16 +96,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def seed_served(spark: SparkSession, out: str, seed: DataFrame) -> None:
-    """Write the served users table the stream starts from, unless it exists already."""
-    if not _exists(spark, served_path(out, SERVED_SEED)):
-        current_versions(seed.select(*PROFILE_COLUMNS, "batch_date")).write.mode("overwrite").parquet(
-            served_path(out, SERVED_SEED)
-        )
-        _log_version(spark, out, SERVED_SEED)
-
-
-def _log_version(spark: SparkSession, out: str, version: int) -> None:
-    spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(f"{out}/served_log")
+    """Fill the served users table with what the stream starts from, unless it exists already."""
+    table = served_table(spark, out)
+    if not table.versions()[0]:
+        table.merge(stored(current_versions(seed), "served_users"), current_versions)
 
 
 def run_ingest(
@@ -165,5 +147,4 @@ def staged_output(spark: SparkSession, out: str, feed: str) -> DataFrame:
 
 def served_users(spark: SparkSession, out: str) -> DataFrame:
     """The served users table after the last processed batch (codes kept)."""
-    latest = spark.read.parquet(f"{out}/served_log").agg(F.max("version")).first()[0]
-    return spark.read.parquet(served_path(out, latest))
+    return served_table(spark, out).read()

@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedline.functions.parsing import money_value, parse_timestamp_ntz
 from feedline.operators.cascade import split_by_keys
-from feedline.plans.loading import Target, incremental_load, load_pending, write_user_audit
+from feedline.plans.loading import Target, incremental_load, load_pending, read_served_users, write_user_audit
 from feedline.plans.profiles import current_user_profiles
 from feedline.sinks.catalog import create_target_tables
+from feedline.sinks.keyed import KeyedTable
 from feedline.sources.landing import feed_lines, parse_lines
 from feedline.specs import USERS_FEED
 from tests.oracle import normalized
@@ -46,14 +48,17 @@ def test_many_keys_are_deleted_without_a_forced_broadcast(spark):
     assert "hint" not in left._jdf.queryExecution().logical().toString().lower()
 
 
-def test_served_users_equal_the_current_profiles(spark, small_tables_dir, work_dir):
-    incremental_load(spark, small_tables_dir, target_root=work_dir)
+def test_served_users_equal_the_current_profiles(spark, small_tables_dir, work_dir, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(KeyedTable, "merge", stop)
+        incremental_load(spark, small_tables_dir, target_root=work_dir)
     want = normalized(current_user_profiles(spark, small_tables_dir).collect())
-    served = Target(work_dir).served_users
-    assert normalized(spark.read.parquet(served).collect()) == want
-    spark.range(0).write.mode("overwrite").parquet(served)
-    load_pending(spark, small_tables_dir, work_dir, dt.datetime(2022, 5, 1))
-    assert normalized(spark.read.parquet(served).collect()) == want
+    for _ in range(2):
+        load_pending(spark, small_tables_dir, work_dir, dt.datetime(2022, 5, 1))
+        assert normalized(read_served_users(spark, small_tables_dir, Target(work_dir)).collect()) == want
     names = create_target_tables(spark, work_dir, prefix="edge_")
     assert all(spark.table(n).count() > 0 for n in names)
     for n in names:
