@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedline.llm.components import components
@@ -217,9 +217,9 @@ def near_groups(rows: DataFrame, similarity: float = 0.8, rounds: int = 2) -> Da
     """
     signed = written(signed_texts(rows), "signed")
     nodes = signed.groupBy("digest").agg(F.min(ROW).alias("node"), F.first("bands").alias("bands"), F.first("runs").alias("size"))
-    bands = written(nodes.select("node", "size", F.explode("bands").alias("band")), "bands")
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    members = written(bands.join(shared, "band"), "members")
+    beside = Window.partitionBy("band").orderBy("band")
+    shared = F.coalesce(F.lag("band").over(beside), F.lead("band").over(beside)).isNotNull()
+    members = written(nodes.select("node", "size", F.explode("bands").alias("band")).withColumn("shared", shared).filter("shared").drop("shared"), "members")
     names = written(members.select("node", F.col("node").alias("component")).distinct(), "names")
     sets = written(run_sets(rows.join(names.select(F.col("node").alias(ROW)), ROW)), "runs")
     for turn in range(rounds + 1):
