@@ -18,6 +18,7 @@ BANDS, BAND_ROWS = 36, 5
 SIGNATURE = BANDS * BAND_ROWS
 COMPARED = 3
 CELLS = 1 << 18
+PARITY = [f"parity{i}" for i in range(8)]
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -171,6 +172,10 @@ def rare_run_pairs(texts: DataFrame, similarity: float) -> DataFrame:
     Each text therefore offers only its first runs, rare ones before frequent ones, so copies of
     a passage that differ too much do not meet. The order rests on ``CELLS`` counts, however many
     texts there are; it affects the number of pairs and never loses one.
+
+    Texts that meet are compared by the parities of their runs in 512 cells first: every run that
+    only one of them has changes one parity, so sets with more different parities than similar
+    sets may have different runs are not similar.
     """
     counts = run_counts(texts)
 
@@ -179,17 +184,23 @@ def rare_run_pairs(texts: DataFrame, similarity: float) -> DataFrame:
             for i in range(len(batch)):
                 runs = np.frombuffer(batch.column(2)[i].as_buffer(), np.uint64)
                 order = np.lexsort((runs, counts[runs % np.uint64(CELLS)]))[: int(len(runs) * (1 - similarity) + 1e-6) + 1]
-                same = [pa.array(np.full(len(order), v, np.int64)) for v in (batch.column(0)[i].as_py(), batch.column(1)[i].as_py(), len(runs))]
+                odd = np.bincount((runs % np.uint64(64 * len(PARITY))).astype(np.int64), minlength=64 * len(PARITY)) & 1
+                values = (batch.column(0)[i].as_py(), batch.column(1)[i].as_py(), len(runs), *np.packbits(odd.astype(np.uint8)).view(np.int64))
+                same = [pa.array(np.full(len(order), v, np.int64)) for v in values]
                 rest = pa.array(len(runs) - np.arange(len(order)))
-                yield pa.RecordBatch.from_arrays([pa.array(runs[order].view(np.int64)), *same, rest], ["run", "node", "component", "size", "rest"])
+                yield pa.RecordBatch.from_arrays([pa.array(runs[order].view(np.int64)), *same, rest], names)
 
-    offered = written(texts.select("node", "component", "runs").mapInArrow(first, "run long, node long, component long, size long, rest long"), "offered")
+    names = ["run", "node", "component", "size", *PARITY, "rest"]
+    offered = written(texts.select("node", "component", "runs").mapInArrow(first, ", ".join(f"{n} long" for n in names)), "offered")
     apart = offered.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("run")
     offered = written(offered.join(apart, "run"), "met")
     other = offered.select("run", *(F.col(c).alias(f"other_{c}") for c in offered.columns[1:]))
     overlap = (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6
+    different = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(f"other_{p}"))) for p in PARITY), F.lit(0))
+    most = (F.col("size") + F.col("other_size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
     met = offered.join(other, "run").filter(
         (F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component")) & (F.least("rest", "other_rest") >= overlap)
+        & (different <= most)
     )
     return met.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
 
