@@ -353,6 +353,23 @@ def load_all_feeds_day(
     return spark.createDataFrame(outcome, "feed string, batch_date date, written bigint, quarantined bigint")
 
 
+def load_days(spark: SparkSession, tables_dir: str, target: Target, days: dict[str, list[dt.date]], load_time: dt.datetime) -> dict[tuple[str, dt.date], int]:
+    """Check the given days of each feed, then write them, parents before children; returns the
+    rows written for each feed and day."""
+    feeds = [f for f in PUBLISH_ORDER if days.get(f)]
+    for feed in feeds:
+        check_days(spark, tables_dir, feed, days[feed], load_time, target)
+    if days.get(USERS):
+        write_user_audit(spark, tables_dir, days[USERS], target)
+    return {(f, d): rows for feed in feeds for (f, d, rows, _), _ in publish_days(spark, feed, days[feed], load_time, target)}
+
+
+def staged_days(spark: SparkSession, tables_dir: str) -> dict[str, list[dt.date]]:
+    """Every staged day of each feed."""
+    found = feed_days(spark, tables_dir).collect()
+    return {f: sorted(r["batch_date"] for r in found if r["feed"] == f) for f in PUBLISH_ORDER}
+
+
 def pending_days(spark: SparkSession, tables_dir: str, target: Target) -> dict[str, list[dt.date]]:
     """Staged days per feed recorded neither in the ledger table nor in the target's ledger."""
     pending = pending_staged_days(feed_days(spark, tables_dir), recorded_days(spark, tables_dir, target)).collect()

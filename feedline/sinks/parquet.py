@@ -36,11 +36,19 @@ def write_days(df: DataFrame, root: str) -> None:
     )
 
 
+def written_days(spark: SparkSession, root: str) -> set[str]:
+    """The folder names of the days that ``root`` holds; only its listing is read."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return {f.getPath().getName() for f in system.listStatus(folder)} if system.exists(folder) else set()
+
+
 def empty_days(template: DataFrame, root: str, days: Iterable[dt.date]) -> None:
-    """Make each of ``days`` in ``root`` empty, with the columns of ``template``."""
-    empty = template.drop("batch_date").limit(0)
+    """Make those of ``days`` that ``root`` holds empty, with the columns of ``template``."""
+    empty, held = template.drop("batch_date").limit(0), written_days(template.sparkSession, root)
     for day in days:
-        empty.write.mode("overwrite").parquet(day_path(root, day))
+        if f"batch_date={day}" in held:
+            empty.write.mode("overwrite").parquet(day_path(root, day))
 
 
 def read_days(spark: SparkSession, root: str, ddl: str) -> DataFrame:

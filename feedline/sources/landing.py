@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from feedline.functions.parsing import empty_to_null, parse_value, strip_space
 from feedline.functions.paths import is_csv, landing_day, landing_feed
+from feedline.sources.text_lines import number_lines
 from feedline.specs import FeedSpec
 
 
@@ -63,6 +64,20 @@ def landing_file_paths(spark, area: str) -> DataFrame:
     return listed.select(F.regexp_extract("path", r"(landing/.*)$", 1).alias("path"))
 
 
+def relative_landing_path(path: F.Column) -> F.Column:
+    """``landing/<feed>/<day>/<name>`` of a full file URI."""
+    return F.regexp_extract(path, r"(landing/[^/]+/[^/]+/[^/]+)$", 1)
+
+
+def read_landing_files(spark, area: str, folders: list[tuple[str, dt.date]]) -> DataFrame:
+    """``(path, line_no, line)`` of the ``.csv`` files in feed folders ``(feed, day)`` below
+    ``<area>/landing``; no other folder is read. Large files are read in parallel splits."""
+    paths = [f"{area.rstrip('/')}/landing/{feed}/{day}" for feed, day in folders]
+    text = spark.read.option("pathGlobFilter", "*.csv").option("lineSep", "\n").text(paths)
+    read = text.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split_start"))
+    return number_lines(read).withColumn("path", relative_landing_path(F.col("path")))
+
+
 def folders_of_files(paths: DataFrame) -> DataFrame:
     """Distinct ``(feed, batch_date)`` feed folders of a list of file paths."""
     return feed_lines(paths).select("feed", "batch_date").distinct()

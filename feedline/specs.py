@@ -150,6 +150,21 @@ TARGET_COLUMNS = {
     ],
 }
 
+# The dimension tables of the warehouse: column, type and whether it may not be NULL.
+DIMENSION_TABLES = {
+    "merchants": [("appId", "int", True), ("name", "string", True)],
+    "profile": [("profileLevel", "int", True), ("profileLevelName", "string", True)],
+    "type": [("transType", "int", True), ("transTypeName", "string", True)],
+    "campaign": [
+        ("campaignID", "int", True),
+        ("type", "int", False),
+        ("expireDate", "timestamp_ntz", True),
+        ("expireTime", "bigint", True),
+        ("startDate", "timestamp_ntz", False),
+        ("modifiedDate", "timestamp_ntz", False),
+    ],
+}
+
 # Code lookups kept in the code_labels table, scoped by their lookup name.
 GENDER = "gender"
 PROFILE_LEVEL = "profile_level"

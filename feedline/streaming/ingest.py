@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from feedline.plans.profiles import CURRENT_DDL, current_versions
 from feedline.session import stored
 from feedline.sinks.keyed import KeyedTable
-from feedline.sources.landing import feed_lines, parse_lines
+from feedline.sources.landing import feed_lines, parse_lines, relative_landing_path
 from feedline.sources.text_lines import number_lines
 from feedline.specs import FEED_SPECS, STAGED_COLUMNS, USERS
 
@@ -52,11 +52,6 @@ def landing_stream(spark: SparkSession, area: str, feed: str, max_files_per_trig
     )
 
 
-def relative_landing_path(path: F.Column) -> F.Column:
-    """``landing/<feed>/<day>/<name>`` of a full file URI."""
-    return F.regexp_extract(path, r"(landing/[^/]+/[^/]+/[^/]+)$", 1)
-
-
 def served_table(spark: SparkSession, out: str) -> KeyedTable:
     return KeyedTable(spark, f"{out}/served", "userid", CURRENT_DDL)
 
