@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.llm.fm_index import FMIndex
-from feedline.llm.tables import read_table
+from feedline.llm.tables import positional, read_table
 
 #: Words are ASCII digits, ASCII letters (compared in lower case) and anything beyond ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -175,9 +175,9 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str, widt
 
     The passages are cut out, again if the cut brings a new one about, and ``n_chars`` follows
     the new text. Documents of which no word is left go. All others stay as they are, NULL
-    and empty ones too.
+    and empty ones too, and so do other columns, whatever their names.
     """
-    columns = docs.columns
+    columns, docs = docs.columns, positional(docs)
     for phrases in phrase_blocks(read_table(spark, tables_dir, "benchmark"), width, block_chars):
         block = spark.sparkContext.broadcast(phrases)
 
@@ -204,4 +204,4 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str, widt
                 yield batch.filter(pa.array([i not in changed or bool(words_of(t)) for i, t in enumerate(texts)]))
 
         docs = docs.mapInArrow(cut, docs.schema)
-    return docs
+    return docs.toDF(*columns)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from feedline.llm.tables import ROW, numbered, read_table, text_or_empty, written
+from feedline.llm.tables import ROW, without_dropped, read_table, text_or_empty, written
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -47,7 +47,8 @@ def equal_texts(docs: DataFrame, counters: int = 1000) -> DataFrame:
 
     Returns ``__row, doc_id, keep_id, group_size, kept, text_sha256``. Of equal texts the
     one with the most code points stays, then the smallest doc_id (NULL last), then the first
-    row. NULL texts count as empty and form one group with empty and all-blank ones.
+    row. NULL texts count as empty and form one group with empty and all-blank ones. Other columns
+    are ignored, and an empty table gives an empty result.
 
     The few digests that hold a large share of all rows are counted and decided first, and
     their winners, ``counters + 1`` rows at most, are joined map-side. Only the other digests,
@@ -91,7 +92,6 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns unchanged."""
-    rows = numbered(docs, "copies")
-    dropped = equal_texts(rows).filter("NOT kept").select(ROW)
-    return rows.join(dropped, ROW, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of equal texts, all columns unchanged, whatever their
+    names. An empty table stays empty."""
+    return without_dropped(docs, "copies", equal_texts)

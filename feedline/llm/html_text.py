@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from feedline.llm.tables import read_table, written
 
-TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[!?/][^>]*>)""", re.S)
+TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[!?/][^>]*>)""", re.S)
+OPEN_COMMENT = re.compile("<!--.*()()()", re.S)
 LABEL = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 #: Elements whose content is not markup.
@@ -39,10 +40,17 @@ BLOCKS = BOXES | {"html", "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "
 ENDS = {**{b: {"p"} for b in BLOCKS}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 
 
+PRIME, BASE = (1 << 61) - 1, 0x9E3779B97F4A7C1
+
+
 @dataclass(eq=False)
 class Node:
     """An element. ``place`` is a checksum of its path of boxes, ``label`` tells whether its class,
-    id or role names something beside the article: 2 as a whole, 1 as part of a longer name."""
+    id or role names something beside the article: 2 as a whole, 1 as part of a longer name.
+
+    ``content`` is a hash of the blocks inside and ``power`` the hash base to their number; with
+    ``chars`` they are complete when the element ends and is added to the one around it.
+    """
 
     tag: str
     over: Node | None
@@ -52,60 +60,78 @@ class Node:
     label: int = 0
     layout: int = 0
     content: int = 0
+    power: int = 1
     chars: int = 0
 
     def branch(self) -> int:
         """The place with its layout and content, in 64 bits."""
-        return (self.place << 32 | crc32(self.layout.to_bytes(4, "little"), self.content)) - (1 << 63)
+        return (self.place << 32 | crc32(f"{self.layout} {self.content}".encode())) - (1 << 63)
 
-    def upwards(self) -> Iterator[Node]:
-        node: Node | None = self
-        while node:
-            yield node
-            node = node.over
+    def add(self, content: int, power: int, chars: int) -> None:
+        """Append blocks, given by their hash, the base to their number and their length."""
+        self.content = (self.content * power + content) % PRIME
+        self.power = self.power * power % PRIME
+        self.chars += chars
 
 
 @dataclass
 class Page:
-    """The root, the blocks as (text, innermost element), the boxes, the outermost article and main
-    elements and the first-rank headings. Elements that are never part of an article are left out."""
+    """The elements from the root on, each after the one around it, the blocks as (text, innermost
+    element), the boxes, the outermost article and main elements and the first-rank headings.
+    Elements that are never part of an article are left out of the last four."""
 
-    root: Node
+    nodes: list[Node]
     blocks: list[tuple[str, Node]]
     boxes: list[Node]
     articles: list[Node]
     titles: list[Node]
 
+    def totals(self, start: dict[Node, int]) -> dict[Node, int]:
+        """For each element, the sum of ``start`` over it and all elements inside it."""
+        sums = dict.fromkeys(self.nodes, 0) | start
+        for node in reversed(self.nodes[1:]):
+            sums[node.over] += sums[node]
+        return sums
+
+    def within(self, chosen: set[Node]) -> set[Node]:
+        """The ``chosen`` elements and all inside them."""
+        found = set(chosen)
+        for node in self.nodes[1:] if chosen else ():
+            if node.over in found:
+                found.add(node)
+        return found
+
 
 def read_page(html: str) -> Page:
-    """Take a page apart in one pass. Unclosed elements end with the one around them."""
+    """Take a page apart in one pass. Unclosed elements end with the one around them, and a tag that
+    never ends is text. Time and memory grow with the page, however deep its elements lie."""
     root = Node("", None, 0, False, False)
-    page, open_nodes, text, at = Page(root, [], [], [], []), [root], [], 0
+    page, open_nodes, text, at = Page([root], [], [], [], []), [root], [], 0
+    open_tags, last = Counter(), html.rfind(">")
 
     def end_block() -> None:
         block = " ".join(unescape("".join(text)).split())
         text.clear()
         if block and not open_nodes[-1].beside:
-            mark = crc32(block.encode("utf-8", "replace")).to_bytes(4, "little")
-            for node in open_nodes:
-                node.content = crc32(mark, node.content)
-                node.chars += len(block)
+            open_nodes[-1].add(crc32(block.encode("utf-8", "replace")) + 1, BASE, len(block))
             page.blocks.append((block, open_nodes[-1]))
 
     def close(count: int) -> None:
         for _ in range(count):
             if open_nodes[-1].tag in BLOCKS:
                 end_block()
-            open_nodes.pop()
+            node = open_nodes.pop()
+            open_tags[node.tag] -= 1
+            open_nodes[-1].add(node.content, node.power, node.chars)
 
-    while m := TAG.search(html, at):
+    while m := TAG.search(html, at) if at <= last else OPEN_COMMENT.search(html, at):
         text.append(html[at : m.start()])
         at, tag = m.end(), (m[2] or "").lower()
         if not tag:
             continue
         if m[1]:
-            depth = next((i for i, n in enumerate(reversed(open_nodes), 1) if n.tag == tag), 0)
-            close(depth)
+            if open_tags[tag]:
+                close(next(i for i, n in enumerate(reversed(open_nodes), 1) if n.tag == tag))
             continue
         if tag in RAW:
             stop = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
@@ -117,8 +143,8 @@ def read_page(html: str) -> Page:
             text.append(" ")
         if tag in EMPTY:
             continue
-        for i, node in enumerate(reversed(open_nodes), 1):
-            if node.tag in ENDS.get(tag, ()):
+        for i, node in enumerate(reversed(open_nodes) if tag in ENDS else (), 1):
+            if node.tag in ENDS[tag]:
                 close(i)
                 break
             if node.tag in BOXES:
@@ -138,6 +164,8 @@ def read_page(html: str) -> Page:
         if tag in ("html", "body"):
             node.label = 0
         open_nodes.append(node)
+        open_tags[tag] += 1
+        page.nodes.append(node)
         if not beside:
             if tag in BOXES:
                 page.boxes.append(node)
@@ -160,23 +188,23 @@ def main_text(html: str | None, template: set[int]) -> str:
     an element with most of the text or a heading.
     """
     page = read_page(html or "")
-    gone = {box for box in page.boxes if box.branch() in template} if template else set()
-    blocks = [(text, list(node.upwards())) for text, node in page.blocks]
-    blocks = [(text, nodes) for text, nodes in blocks if gone.isdisjoint(nodes)]
-    labelled = {node for _, nodes in blocks for node in nodes if node.label}
+    gone = page.within({box for box in page.boxes if box.branch() in template}) if template else set()
+    blocks = [(text, node) for text, node in page.blocks if node not in gone]
+    labelled = {node for node in page.nodes if node.label}
     if labelled:
-        held: Counter[Node] = Counter()
-        for text, nodes in blocks:
-            held.update(dict.fromkeys(labelled.intersection(nodes), len(text)))
-        half = sum(len(text) for text, _ in blocks) / 2
+        chars: Counter[Node] = Counter()
+        for text, node in blocks:
+            chars[node] += len(text)
+        held, half = page.totals(chars), sum(chars.values()) / 2
         marks = page.articles or page.titles
-        inside = Counter(node for mark in marks for node in mark.upwards())
-        titled = {node for title in page.titles for node in title.upwards()}
-        for node in labelled:
+        inside, titles = page.totals(Counter(marks)), page.totals(Counter(page.titles))
+
+        def stays(node: Node) -> bool:
             whole = held[node] > half and 0 < len(marks) == inside[node]
-            if not (whole or node.label == 1 and (held[node] > half or node in titled)):
-                gone.add(node)
-    return "\n".join(text for text, nodes in blocks if gone.isdisjoint(nodes))
+            return whole or node.label == 1 and (held[node] > half or titles[node] > 0)
+
+        gone = page.within({node for node in labelled if not stays(node)})
+    return "\n".join(text for text, node in blocks if node not in gone)
 
 
 def site_templates(pages: DataFrame, importance: float) -> DataFrame:
@@ -196,8 +224,8 @@ def site_templates(pages: DataFrame, importance: float) -> DataFrame:
                 page, places = read_page(html or ""), set()
                 found = {box.branch(): box for box in page.boxes if box.chars}
                 for branch, box in found.items():
-                    share = box.chars / page.root.chars
-                    rows.append((host, page.root.content, box.place, branch, box.place not in places, (1 + share) / 2 if box.main else share))
+                    share = box.chars / page.nodes[0].chars
+                    rows.append((host, page.nodes[0].content, box.place, branch, box.place not in places, (1 + share) / 2 if box.main else share))
                     places.add(box.place)
             columns = list(zip(*rows, strict=True)) or [()] * 6
             kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.float64()]
@@ -221,8 +249,8 @@ def extract_text(pages: DataFrame, importance: float = 0.2) -> DataFrame:
 
     Navigation, adverts, comments and so on go by their element or label, and on every page the
     branches that its site repeats with little ``importance``, within articles too. What is left is
-    the text, also outside of article elements. NULL and empty pages give an empty text; pages
-    without a host share one template.
+    the text, also outside of article elements. NULL and empty pages give an empty text, and so does
+    an empty table an empty result; pages without a host share one template. Other columns are ignored.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)", 1), F.lit("")))
     pages = pages.select("page_id", "url", "html", host.alias("host"))

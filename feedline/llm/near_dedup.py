@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedline.llm.components import components
 from feedline.llm.rolling import PrefixHashes, mixed
-from feedline.llm.tables import ROW, numbered, read_table, written
+from feedline.llm.tables import ROW, numbered, read_table, without_dropped, written
 
 WORDS = 5
 BANDS, BAND_ROWS = 36, 5
@@ -224,7 +224,7 @@ def near_groups(rows: DataFrame, similarity: float = 0.8, rounds: int = 2) -> Da
     component that its bands offer most often. This joins large groups without comparing all
     their pairs. After that, texts that still share a band with another component are compared
     wherever they share one of their rarest runs, which every similar pair does, so no link
-    is left out. Texts without words are alike only if equal.
+    is left out. Texts without words are alike only if equal. An empty table gives an empty result.
     """
     signed = written(signed_texts(rows), "signed")
     nodes = signed.groupBy("digest").agg(F.min(ROW).alias("node"), F.first("bands").alias("bands"), F.first("runs").alias("size"))
@@ -266,7 +266,6 @@ def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` with one row of each class of near copies, all columns unchanged."""
-    rows = numbered(docs, "near")
-    dropped = near_groups(rows).filter("NOT kept").select(ROW)
-    return rows.join(dropped, ROW, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each class of near copies, all columns unchanged, whatever their
+    names. An empty table stays empty."""
+    return without_dropped(docs, "near", near_groups)

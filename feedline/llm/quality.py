@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm.tables import read_table, text_or_empty, written
+from feedline.llm.tables import positional, read_table, text_or_empty, written
 
 #: Indicators: hashed n-grams of 2 and 4 bytes; repeats of a word, by length and by their share.
 BITS = 17
@@ -147,17 +147,18 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return written(learnt.select("text", "good", F.xxhash64("doc_id").alias("draw")), "labelled")
 
 
-def score_texts(docs: DataFrame, model: QualityModel, columns: list[str]) -> DataFrame:
+def score_texts(docs: DataFrame, model: QualityModel, columns: list[str], text: str = "text") -> DataFrame:
     """``columns`` of ``docs`` and a ``quality_score`` from 0 to 1, from the whole text alone."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = docs.select(*columns).withColumn("quality_score", F.lit(0.0)).schema
+    sent = columns if text in columns else [*columns, text]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = pa.array([shared.value.score(t.as_py()) for t in batch.column(len(columns))], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], [*columns, "quality_score"])
+            scores = pa.array([shared.value.score(t.as_py()) for t in batch.column(sent.index(text))], pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(columns)], scores], [*columns, "quality_score"])
 
-    return docs.select(*columns, F.col("text").alias("__text")).mapInArrow(score, schema)
+    return docs.select(*sent).mapInArrow(score, schema)
 
 
 def document_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:
@@ -173,6 +174,9 @@ def document_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str, threshold: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` whose score reaches ``threshold``, all columns unchanged."""
+    """The rows of ``docs`` whose score reaches ``threshold``, all columns unchanged, whatever
+    their names. NULL and empty texts are scored like others; an empty table stays empty."""
     model = train(labelled_texts(docs, read_table(spark, tables_dir, "labels")))
-    return score_texts(docs, model, docs.columns).filter(F.col("quality_score") >= threshold).drop("quality_score")
+    plain = positional(docs)
+    scored = score_texts(plain, model, plain.columns, f"c{docs.columns.index('text')}")
+    return scored.filter(F.col("quality_score") >= threshold).drop("quality_score").toDF(*docs.columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,5 +34,21 @@ def numbered(docs: DataFrame, name: str) -> DataFrame:
     return written(docs.withColumn(ROW, F.monotonically_increasing_id()), name)
 
 
+def without_dropped(docs: DataFrame, name: str, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``judge`` does not keep; columns of any name stay as they are.
+
+    ``judge`` gets ``__row, doc_id, text`` and returns ``__row`` and ``kept``.
+    """
+    whole = F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc")
+    rows = written(docs.select(whole, F.monotonically_increasing_id().alias(ROW)), name)
+    dropped = judge(rows.select(ROW, "doc.doc_id", "doc.text")).filter("NOT kept").select(ROW)
+    return rows.join(dropped, ROW, "left_anti").select("doc.*")
+
+
+def positional(docs: DataFrame) -> DataFrame:
+    """``docs`` with columns named by their place, for steps that cannot take just any name."""
+    return docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))

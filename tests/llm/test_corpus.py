@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -193,6 +194,13 @@ def test_labels_never_discard_the_article(page, text):
     assert html_text.main_text(page, set()) == text
 
 
+@pytest.mark.parametrize("page", ["<a" * 50_000, "<div>x" * 50_000, "<b>" * 50_000 + "</i>" * 50_000, "<!-- " * 50_000 + "<p"])
+def test_malformed_pages_take_no_longer_than_others(page):
+    start = time.process_time()
+    html_text.main_text(page, set())
+    assert time.process_time() - start < 10
+
+
 @pytest.mark.parametrize("count", [2, 3, 9])
 def test_few_pages_show_what_a_site_repeats(spark, count):
     pages = [f"<div><p>same</p></div><section><p>{prose(9, i)}</p></section>" for i in range(count)]
@@ -220,3 +228,25 @@ def test_stages_keep_columns_and_take_effect(spark, small_tables_dir, tmp_path):
         if number < len(corpus_pipeline.STAGES) - 1:
             assert docs.columns == names and 0 < docs.count() <= before
     assert docs.agg(F.max("length")).first()[0] <= 1024
+
+
+def test_stages_keep_columns_of_any_name(spark, docs, tmp_path):
+    spark.createDataFrame([(i, i % 2) for i in range(1, 9)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, prose(20, 4))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    odd = docs.withColumns({"quality_score": F.lit("q"), "__text": F.lit("t"), "__row": F.lit("r"), "a.b": F.lit("d")})
+    for stage in (quality.keep_good, exact_dedup.drop_copies, near_dedup.drop_near_copies, decontamination.remove_benchmark):
+        kept = stage(spark, odd, str(tmp_path))
+        assert kept.columns == odd.columns and {tuple(r)[-4:] for r in kept.collect()} <= {("q", "t", "r", "d")}
+        assert stage(spark, odd.limit(0), str(tmp_path)).count() == 0
+
+
+def test_loss_text_and_exact_copies_by_hand(spark, docs):
+    turns = [(1, 0, "user", "a<|end|>"), (1, 1, "assistant", "é <|x"), (1, 2, "assistant", ""), (1, 3, "assistant", "b")]  # made-up turns
+    found = chat_format.formatted_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).first()
+    assert (found.loss_chars, found.loss_sha256) == (6, hashlib.sha256("é <|xb".encode()).hexdigest())
+    rows = [(r[ROW], r.doc_id, r.text or "") for r in numbered(docs).collect()]
+    groups: dict[str, list] = {}
+    for row, doc, text in rows:
+        groups.setdefault("".join(c for c in text if c not in " \t\n\x0b\x0c\r"), []).append((-len(text), doc is None, doc or 0, row))
+    want = {row: (len(g), min(g)[3] == row, hashlib.sha256(k.encode()).hexdigest()) for k, g in groups.items() for *_, row in g}
+    assert {r[ROW]: (r.group_size, r.kept, r.text_sha256) for r in exact_dedup.equal_texts(numbered(docs)).collect()} == want
