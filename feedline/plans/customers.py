@@ -6,11 +6,11 @@ from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedline.operators.asof import state_at
-from feedline.operators.ranking import level, level_starts
+from feedline.operators.ranking import group_level_starts, level, level_starts
 from feedline.plans.payments import settled_rows
 from feedline.plans.profiles import decoded, one_per_key
 from feedline.session import new_work_dir, stored
@@ -99,6 +99,37 @@ def campaign_payment_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def spending_tier_moves(spark: SparkSession, tables_dir: str, tiers: int = 5) -> DataFrame:
+    """How customers move between spending tiers from month to month.
+
+    The customers who pay in a month fall into ``tiers`` by the sum of their payments; tier 0 has
+    those who paid before but not in this month. New customers come from no tier. Customers who
+    stay silent are counted from the totals, so the work follows the payments, not all customers
+    times all months.
+    """
+    month = F.trunc("transactionTime", "month")
+    paid = stored(settled_rows(spark, tables_dir).groupBy("userid", month.alias("month")).agg(F.sum("amount").alias("amount")), "monthly_payments")
+    starts = F.broadcast(group_level_starts(paid, "month", "amount", tiers))
+    tier = F.lit(1) + F.size(F.filter("starts", lambda s: s <= F.col("amount")))
+    months = F.broadcast(paid.select("month").distinct())
+    ranked = paid.join(starts, "month").join(paid.groupBy("userid").agg(F.min("month").alias("first")), "userid")
+    now = ranked.select("userid", "month", "first", tier.alias("to_tier"), "amount")
+    then = ranked.select("userid", F.add_months("month", 1).alias("month"), "first", tier.alias("from_tier"), F.col("amount").alias("amount_before"))
+    both = now.unionByName(then.join(months, "month"), allowMissingColumns=True).groupBy("userid", "month", "first").agg(
+        *(F.max(c).alias(c) for c in ("from_tier", "to_tier", "amount_before", "amount"))
+    )
+    came = F.when(F.col("first") < F.col("month"), F.coalesce("from_tier", F.lit(0)))
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("decimal(22,2)").alias(c) for c in ("amount_before", "amount")]
+    moves = stored(both.groupBy("month", came.alias("from_tier"), F.coalesce("to_tier", F.lit(0)).alias("to_tier")).agg(F.count(F.lit(1)).alias("users"), *sums), "tier_moves")
+    totals = moves.groupBy("month").agg(
+        F.sum("users").alias("seen"), F.coalesce(F.sum(F.when(F.col("from_tier").isNull(), F.col("users"))), F.lit(0)).alias("new")
+    )
+    known = F.sum("new").over(Window.orderBy("month"))  # one row a month
+    silent = totals.select("month", F.lit(0).alias("from_tier"), F.lit(0).alias("to_tier"), (known - F.col("seen")).alias("users"))
+    none = F.lit(0).cast("decimal(22,2)")
+    return moves.unionByName(silent.where("users > 0").withColumns({"amount_before": none, "amount": none}))
+
+
 POINT = ["idle", "often", "much"]
 
 

@@ -24,6 +24,7 @@ DAYS = [dt.date(2022, 1, d) for d in (1, 2, 3)]
 
 @pytest.mark.parametrize("job", [
     payments.settled_payments, customers.payments_with_profile, customers.customer_features, customers.campaign_payment_lift,
+    customers.spending_tier_moves,
 ])
 def test_job_matches_its_sql(spark, tables_dir, job):
     assert assert_same_rows(job(spark, tables_dir), job_sql(job.__name__), tables_dir) > 0
