@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +18,9 @@ GRAM = 96
 CHUNK = 200_000
 HELD = 2_000_000
 ROWS = 200
+#: An anchor with more different surroundings is compared in parts.
+HOT_CONTEXTS = 1000
+STEP = 50
 
 
 def anchors(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -127,9 +129,26 @@ def shared_offsets(gram: np.ndarray, data: list[bytes], at: np.ndarray) -> np.nd
     return shared
 
 
+def apart(contexts: DataFrame, hot: int) -> DataFrame:
+    """``contexts`` with the ``part`` in which each is compared: its anchor, or several parts if
+    the anchor has more than ``hot`` contexts.
+
+    Two contexts that share a string beginning d bytes before the anchor agree in all bytes that
+    the strings beginning ``STEP`` bytes around d have in common. The parts are made by these bytes,
+    for all d, so contexts that share a string meet in one of them, while a common header of
+    fewer than ``LENGTH - STEP`` bytes brings nothing together.
+    """
+    parts = []
+    for low in range(0, LENGTH - GRAM + 1, STEP):
+        core = F.substring("data", F.col("at") - low + 1, F.lit(LENGTH - STEP))
+        parts.append(F.when((F.col("at") >= low) & (F.octet_length(core) == LENGTH - STEP), F.xxhash64("gram", F.lit(low), core)))
+    part = F.when(F.col("contexts") > hot, F.array_compact(F.array(*parts))).otherwise(F.array("gram"))
+    return contexts.select("gram", "context", "at", "data", F.explode(part).alias("part"))
+
+
 def partly_repeated(contexts: DataFrame) -> DataFrame:
     """``gram, context, first, last``: ranges of d, see :func:`shared_offsets`, for ``contexts``
-    (gram, context, at, data). Whole groups of one anchor are taken together."""
+    (gram, context, at, data, part). Whole parts are taken together."""
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -137,8 +156,8 @@ def partly_repeated(contexts: DataFrame) -> DataFrame:
             held.append(batch)
             if sum(b.nbytes for b in held) > HELD:
                 table = pa.Table.from_batches(held).combine_chunks()
-                gram = table.column("gram").to_numpy()
-                cut = int(np.searchsorted(gram, gram[-1]))
+                part = table.column("part").to_numpy()
+                cut = int(np.searchsorted(part, part[-1]))
                 if cut:
                     yield ranges(table.slice(0, cut))
                 held = table.slice(cut).to_batches()
@@ -146,29 +165,29 @@ def partly_repeated(contexts: DataFrame) -> DataFrame:
             yield ranges(pa.Table.from_batches(held))
 
     def ranges(table: pa.Table) -> pa.RecordBatch:
-        shared = shared_offsets(*(table.column("gram").to_numpy(), table.column("data").to_pylist(), table.column("at").to_numpy().astype(np.int64)))
+        shared = shared_offsets(*(table.column("part").to_numpy(), table.column("data").to_pylist(), table.column("at").to_numpy().astype(np.int64)))
         edge = np.diff(np.pad(shared, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         (row, first), last = np.nonzero(edge == 1), np.nonzero(edge == -1)[1] - 1
         columns = [table.column(c).combine_chunks().take(pa.array(row)) for c in ("gram", "context")]
         columns = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in columns]
         return pa.RecordBatch.from_arrays([*columns, pa.array(first, pa.int32()), pa.array(last, pa.int32())], ["gram", "context", "first", "last"])
 
-    whole = contexts.repartition("gram").sortWithinPartitions("gram")
+    whole = contexts.repartition("part").sortWithinPartitions("part")
     return whole.mapInArrow(solve, "gram long, context long, first int, last int")
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
+def repeated_spans(texts: DataFrame, hot: int) -> DataFrame:
     """``digest, spans`` of each text that has bytes in a repeated string, from ``texts`` (digest,
     text; equal texts have equal digests). Spans are (start, stop) in bytes and may overlap."""
     found = written(anchor_table(texts).groupBy("digest", "at", "low", "high", "gram", "context").agg(F.count("*").alias("n")), "anchors")
     contexts = found.groupBy("gram", "context").agg(F.sum("n").alias("n"), F.min(F.struct("digest", "at", "low", "high")).alias("one"))
     several = contexts.groupBy("gram").agg(F.count("*").alias("contexts"), F.max("n").alias("most")).filter("contexts > 1 OR most > 1")
     contexts = written(contexts.join(several, "gram"), "contexts")
-    wanted = contexts.filter("contexts > 1").groupBy("one.digest").agg(F.collect_list(F.struct("gram", "context", "one.at", "one.low", "one.high")).alias("wanted"))
+    wanted = contexts.filter("contexts > 1").groupBy("one.digest").agg(F.collect_list(F.struct("gram", "context", "contexts", "one.at", "one.low", "one.high")).alias("wanted"))
     cut = texts.join(wanted, "digest").select(F.encode("text", "UTF-8").alias("bytes"), F.explode("wanted").alias("w")).select(
-        "w.gram", "w.context", (F.col("w.at") - F.col("w.low")).alias("at"), F.expr(f"substring(bytes, w.low + 1, w.high - w.low + {LENGTH})").alias("data")
+        "w.gram", "w.context", "w.contexts", (F.col("w.at") - F.col("w.low")).alias("at"), F.expr(f"substring(bytes, w.low + 1, w.high - w.low + {LENGTH})").alias("data")
     )
-    partly = partly_repeated(cut.dropDuplicates(["gram", "context"]))
+    partly = partly_repeated(apart(cut.dropDuplicates(["gram", "context"]), hot))
     wholly = contexts.filter("n > 1").select(
         "gram", "context", F.expr("one.at - one.high").alias("first"), F.expr("one.at - one.low").alias("last")
     )
@@ -177,7 +196,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     return spans.groupBy("digest").agg(F.collect_list("span").alias("spans"))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, hot: int = HOT_CONTEXTS) -> DataFrame:
     """``doc_id, n_bytes, spans, kept`` for every row of ``docs`` (doc_id, text).
 
     ``spans`` are the maximal runs of bytes (start, stop) covered by a string of ``LENGTH``
@@ -186,10 +205,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Only anchors, one in about 150 bytes, are compared across the corpus. Anchors whose
     surroundings are all the same, as in copies, are settled by counting. The surroundings of
-    the rest are gathered by anchor and sorted, each distinct one once.
+    the rest are gathered by anchor and sorted, each distinct one once; an anchor with more than
+    ``hot`` of them is split, see :func:`apart`. Other columns are ignored, and an empty table gives
+    an empty result.
     """
     texts = docs.select("doc_id", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest"), F.coalesce("text", F.lit("")).alias("text"))
-    spans = written(repeated_spans(texts.select("digest", "text")), "spans")
+    spans = written(repeated_spans(texts.select("digest", "text"), hot), "spans")
     joined = texts.join(spans, "digest", "left").select("doc_id", "text", "spans")
     schema = joined.select("doc_id", F.lit(0).cast("long").alias("n_bytes"), F.col("spans"), F.lit(b"").alias("kept")).schema
 

@@ -75,7 +75,11 @@ def test_signatures_agree_as_often_as_the_weighted_similarity():
     assert abs((signed[2] == signed[3]).mean() - 256 / 326) < 0.15
 
 
-def test_repeated_bytes_go(docs):
+@pytest.mark.parametrize("hot", [0, 1000])
+def test_repeated_bytes_go(spark, docs, hot):
+    header = prose(40, 7)[:280]  # in front of different texts, some of which share more
+    more = [(100 + i, header + prose(60, 100 + i % 7)[: 60 + 40 * i] + prose(60, 200 + i), "en", "x") for i in range(12)]
+    docs = docs.unionByName(spark.createDataFrame(more, DOCS))
     texts = [(r.text or "").encode() for r in docs.collect()]
     seen: dict[bytes, int] = {}
     for t in texts:
@@ -85,7 +89,7 @@ def test_repeated_bytes_go(docs):
     for t in texts:
         gone = {j for i in range(len(t) - 399) if seen[t[i : i + 400]] > 1 for j in range(i, i + 400)}
         want.append(bytes(b for i, b in enumerate(t) if i not in gone))
-    assert sorted(bytes(r.kept) for r in repeated_text.remove_repeats(docs).collect()) == sorted(want)
+    assert sorted(bytes(r.kept) for r in repeated_text.remove_repeats(docs, hot).collect()) == sorted(want)
 
 
 def test_benchmark_words_are_found_and_cut(spark, docs):
