@@ -21,12 +21,19 @@ def accepted_and_quarantined(spark: SparkSession, tables_dir: str, days: list[dt
     payments = read_table(spark, tables_dir, "payments")
     if days is not None:
         payments = payments.where(F.col("batch_date").isin(days))
+    return checked_amounts(spark, tables_dir, payments)
+
+
+def checked_amounts(spark: SparkSession, tables_dir: str, payments: DataFrame) -> DataFrame:
     return transaction_reasons(spark, tables_dir, payments).withColumn("parsed_amount", parse_amount(F.col("amount")))
 
 
-def settled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every payment's final state over all staged days, worked out anew."""
-    return settled(deliveries(accepted_and_quarantined(spark, tables_dir)))
+def settled_rows(spark: SparkSession, tables_dir: str, before: dt.date | None = None) -> DataFrame:
+    """Every payment's final state over all staged days, or those ``before`` a date, worked out anew."""
+    payments = read_table(spark, tables_dir, "payments")
+    if before is not None:
+        payments = payments.where(F.col("batch_date") < F.lit(before))
+    return settled(deliveries(checked_amounts(spark, tables_dir, payments)))
 
 
 def settle_days(spark: SparkSession, tables_dir: str, work_dir: str, days: list[dt.date] | None = None) -> KeyedTable:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedline.operators.asof import state_at
 from feedline.operators.ranking import level, level_starts
-from feedline.plans import customers, job_sql, payments
+from feedline.plans import customers, job_sql, payments, repeat_payments
 from tests.oracle import assert_same_rows, normalized
 
 STAGED = (
@@ -124,3 +124,18 @@ def test_few_customers_are_groups_of_their_own(spark, work_dir):
     assert {r.userid: r.group_no for r in found} == {3: 1, 1: 2, 2: 2, 4: 3}
     empty = tables(spark, f"{work_dir}/empty", [])
     assert all(job(spark, empty).count() == 0 for job in (payments.settled_payments, customers.customer_groups, customers.campaign_payment_lift))
+
+
+def test_scores_tell_who_pays_again(spark, tables_dir):
+    found = repeat_payments.repeat_payment_scores(spark, tables_dir).toPandas()
+    tested, ahead = found[found.paid.notna()], found[found.paid.isna()]
+    settled = payments.settled_rows(spark, tables_dir, tested.as_of.iloc[0]).groupBy("userid").count().toPandas()
+    assert len(tested) == len(settled) and len(ahead) == payments.settled_rows(spark, tables_dir).select("userid").distinct().count()
+    assert found.score.between(0, 1).all() and abs(tested.score.mean() - tested.paid.mean()) <= 0.1
+
+    def chance(scores) -> float:
+        ranks, paid = scores.rank().to_numpy(), rows.paid.astype(bool).to_numpy()
+        return (ranks[paid].sum() - paid.sum() * (paid.sum() + 1) / 2) / (paid.sum() * (~paid).sum())
+
+    rows = tested.merge(settled, on="userid")
+    assert chance(rows.score) >= chance(rows["count"]) - 0.05
