@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.plans.payments import settled_rows
@@ -34,6 +34,16 @@ def payers(settled: DataFrame, as_of: dt.date) -> DataFrame:
     return within.select("userid", F.lit(True).alias("paid")).distinct()
 
 
+def chance(weights: Iterable[float], intercept: float) -> Column:
+    """The chance that a logistic model gives for a row's habits.
+
+    The fitted model itself would take its training summary, and with it the session, into every
+    task, which Spark refuses once the session has made an observation.
+    """
+    odds = sum((F.col(h) * float(w) for h, w in zip(HABITS, weights, strict=True)), F.lit(float(intercept)))
+    return 1 / (1 + F.exp(-odds))
+
+
 def chances(earlier: DataFrame, known: DataFrame, as_of: dt.date) -> DataFrame:
     """``userid, score`` as of a day, from the payments ``known`` then.
 
@@ -45,9 +55,8 @@ def chances(earlier: DataFrame, known: DataFrame, as_of: dt.date) -> DataFrame:
     past, now = stored(past.drop("paid"), "past_habits"), habits(known, as_of)
     if past.select("label").distinct().count() < 2:
         return now.select("userid", F.coalesce(F.lit(past.agg(F.avg("label")).first()[0]), F.lit(0.5)).cast("double").alias("score"))
-    vectors = VectorAssembler(inputCols=HABITS, outputCol="features")
-    model = LogisticRegression(regParam=1e-4).fit(vectors.transform(past))
-    return model.transform(vectors.transform(now)).select("userid", vector_to_array("probability")[1].alias("score"))
+    model = LogisticRegression(regParam=1e-4).fit(VectorAssembler(inputCols=HABITS, outputCol="features").transform(past))
+    return now.select("userid", chance(model.coefficients, model.intercept).alias("score"))
 
 
 def repeat_payment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from feedline.operators.asof import state_at
@@ -139,3 +140,16 @@ def test_scores_tell_who_pays_again(spark, tables_dir):
 
     rows = tested.merge(settled, on="userid")
     assert chance(rows.score) >= chance(rows["count"]) - 0.05
+
+
+def test_scores_come_after_an_observation(spark, work_dir):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    start = dt.datetime(2022, 1, 1, 8)
+    paid = [(1, 0), (1, 5), (1, 40), (1, 80), (2, 0)]  # customer and day
+    times = [(user, start + dt.timedelta(days=day)) for user, day in paid]
+    rows = [(f"p{i}", 1, user, time, 7, 1, "1", None, time.date(), "a.csv") for i, (user, time) in enumerate(times)]
+    found = {(r.as_of, r.userid): r for r in repeat_payments.repeat_payment_scores(spark, tables(spark, work_dir, rows)).collect()}
+    then, ahead = dt.date(2022, 2, 21), dt.date(2022, 3, 23)
+    assert {k: r.paid for k, r in found.items()} == {(then, 1): True, (then, 2): False, (ahead, 1): None, (ahead, 2): None}
+    assert found[then, 1].score > 0.5 > found[then, 2].score and found[ahead, 1].score > 0.5 > found[ahead, 2].score
