@@ -153,3 +153,9 @@ def test_scores_come_after_an_observation(spark, work_dir):
     then, ahead = dt.date(2022, 2, 21), dt.date(2022, 3, 23)
     assert {k: r.paid for k, r in found.items()} == {(then, 1): True, (then, 2): False, (ahead, 1): None, (ahead, 2): None}
     assert found[then, 1].score > 0.5 > found[then, 2].score and found[ahead, 1].score > 0.5 > found[ahead, 2].score
+
+
+def test_scores_check_the_payments_once(spark, tables_dir, monkeypatch):
+    calls, check = [], payments.transaction_reasons
+    monkeypatch.setattr(payments, "transaction_reasons", lambda *given: calls.append(given) or check(*given))
+    assert repeat_payments.repeat_payment_scores(spark, tables_dir).count() > 0 and len(calls) == 1
