@@ -103,7 +103,8 @@ def spending_tier_moves(spark: SparkSession, tables_dir: str, tiers: int = 5) ->
     """How customers move between spending tiers from month to month.
 
     The customers who pay in a month fall into ``tiers`` by the sum of their payments; tier 0 has
-    those who paid before but not in this month. New customers come from no tier. Customers who
+    those who paid before but not in this month. New customers come from no tier. Each customer's
+    months are looked at in order, a month together with the ones beside it. Customers who
     stay silent are counted from the totals, so the work follows the payments, not all customers
     times all months.
     """
@@ -112,21 +113,23 @@ def spending_tier_moves(spark: SparkSession, tables_dir: str, tiers: int = 5) ->
     starts = F.broadcast(group_level_starts(paid, "month", "amount", tiers))
     tier = F.lit(1) + F.size(F.filter("starts", lambda s: s <= F.col("amount")))
     months = F.broadcast(paid.select("month").distinct())
-    ranked = paid.join(starts, "month").join(paid.groupBy("userid").agg(F.min("month").alias("first")), "userid")
-    now = ranked.select("userid", "month", "first", tier.alias("to_tier"), "amount")
-    then = ranked.select("userid", F.add_months("month", 1).alias("month"), "first", tier.alias("from_tier"), F.col("amount").alias("amount_before"))
-    both = now.unionByName(then.join(months, "month"), allowMissingColumns=True).groupBy("userid", "month", "first").agg(
-        *(F.max(c).alias(c) for c in ("from_tier", "to_tier", "amount_before", "amount"))
-    )
-    came = F.when(F.col("first") < F.col("month"), F.coalesce("from_tier", F.lit(0)))
-    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("decimal(22,2)").alias(c) for c in ("amount_before", "amount")]
-    moves = stored(both.groupBy("month", came.alias("from_tier"), F.coalesce("to_tier", F.lit(0)).alias("to_tier")).agg(F.count(F.lit(1)).alias("users"), *sums), "tier_moves")
+    own, none = Window.partitionBy("userid").orderBy("month"), F.lit(0).cast("decimal(22,2)")
+    ranked = paid.join(starts, "month").select("userid", "month", "amount", tier.alias("tier"))
+    last = [F.lag(c).over(own).alias(f"last_{c}") for c in ("month", "tier", "amount")]
+    ranked = ranked.select("month", "tier", "amount", *last, F.lead("month").over(own).alias("next_month"))
+    stayed, following = F.col("last_month") == F.add_months("month", -1), F.add_months("month", 1)
+    came = F.when(F.col("last_month").isNotNull(), F.when(stayed, F.col("last_tier")).otherwise(0))
+    here = F.struct("month", came.alias("from_tier"), F.col("tier").alias("to_tier"), F.when(stayed, F.col("last_amount")).otherwise(none).alias("amount_before"), "amount")
+    gone = F.struct(following.alias("month"), F.col("tier").alias("from_tier"), F.lit(0).alias("to_tier"), F.col("amount").alias("amount_before"), none.alias("amount"))
+    left = F.when(F.col("next_month").isNull() | (F.col("next_month") > following), gone)
+    both = ranked.select(F.inline(F.array_compact(F.array(here, left)))).join(months, "month", "left_semi")
+    sums = [F.sum(c).cast("decimal(22,2)").alias(c) for c in ("amount_before", "amount")]
+    moves = stored(both.groupBy("month", "from_tier", "to_tier").agg(F.count(F.lit(1)).alias("users"), *sums), "tier_moves")
     totals = moves.groupBy("month").agg(
         F.sum("users").alias("seen"), F.coalesce(F.sum(F.when(F.col("from_tier").isNull(), F.col("users"))), F.lit(0)).alias("new")
     )
     known = F.sum("new").over(Window.orderBy("month"))  # one row a month
     silent = totals.select("month", F.lit(0).alias("from_tier"), F.lit(0).alias("to_tier"), (known - F.col("seen")).alias("users"))
-    none = F.lit(0).cast("decimal(22,2)")
     return moves.unionByName(silent.where("users > 0").withColumns({"amount_before": none, "amount": none}))
 
 

@@ -159,3 +159,22 @@ def test_scores_check_the_payments_once(spark, tables_dir, monkeypatch):
     calls, check = [], payments.transaction_reasons
     monkeypatch.setattr(payments, "transaction_reasons", lambda *given: calls.append(given) or check(*given))
     assert repeat_payments.repeat_payment_scores(spark, tables_dir).count() > 0 and len(calls) == 1
+
+
+def test_tier_moves_bring_a_customer_together_once(spark, work_dir, monkeypatch):
+    plans, keep = {}, customers.stored
+
+    def seen(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return keep(df, name)
+
+    monkeypatch.setattr(customers, "stored", seen)
+    times = [(user, dt.datetime(2022, month, 3)) for user, month in [(1, 1), (1, 2), (1, 5), (2, 1), (2, 5), (3, 4)]]
+    rows = [payment(f"p{i}", 0, user=user, amount=str(user), time=time) for i, (user, time) in enumerate(times)]
+    found = customers.spending_tier_moves(spark, tables(spark, work_dir, rows), tiers=2).collect()
+    moves = sorted((r.month.month, -1 if r.from_tier is None else r.from_tier, r.to_tier, r.users, int(r.amount_before), int(r.amount)) for r in found)
+    assert moves == [
+        (1, -1, 1, 1, 0, 1), (1, -1, 2, 1, 0, 2), (2, 1, 1, 1, 1, 1), (2, 2, 0, 1, 2, 0), (4, -1, 1, 1, 0, 3), (4, 0, 0, 2, 0, 0),
+        (5, 0, 1, 1, 0, 1), (5, 0, 2, 1, 0, 2), (5, 1, 0, 1, 3, 0),
+    ]
+    assert plans["tier_moves"].count("Exchange hashpartitioning(userid") == 1
