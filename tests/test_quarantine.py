@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrame
 
 from feedline.operators import quarantine
+from feedline.plans.loading import load_promotions_day
 
 DAY = dt.date(2022, 1, 1)
 
@@ -24,3 +26,11 @@ def test_large_batches_are_dealt_to_more_tasks(spark, monkeypatch, at_once):
         ("often", ()): 1, ("often", ("repeat",)): 49, ("clash", ("key",)): 2, ("clash", ("key", "repeat")): 3,
         (None, ("required",)): 1, (None, ("repeat", "required")): 2, **{(f"k{i}", ()): 1 for i in range(40)},
     }
+
+
+def test_checked_days_are_published_without_another_shuffle(spark, small_tables_dir, work_dir, monkeypatch):
+    frame, hints = type(spark.range(0)), []
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda self, name, *given: hints.append(name) or hint(self, name, *given))
+    assert isinstance(load_promotions_day(spark, small_tables_dir, target_root=work_dir), DataFrame)
+    assert hints.count("rebalance") == 1
