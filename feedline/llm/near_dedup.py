@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedline.llm.chunk_table import blocks
 from feedline.llm.components import components
 from feedline.llm.rolling import PrefixHashes, mixed
 from feedline.llm.tables import ROW, numbered, read_table, without_dropped, written
@@ -18,6 +19,7 @@ BANDS, BAND_ROWS = 36, 5
 SIGNATURE = BANDS * BAND_ROWS
 COMPARED = 3
 CELLS = 1 << 18
+TEXT_BYTES = 1 << 20
 PARITY = [f"parity{i}" for i in range(8)]
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -98,8 +100,7 @@ def signed_texts(docs: DataFrame) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                some = batch.slice(at, 200)
+            for some in blocks(batch, 3, TEXT_BYTES):
                 runs, doc, weight = weighted(*shingles(some.column(3).to_pylist()))
                 rows = signatures(runs, doc, weight, len(some)).reshape(len(some), BANDS, BAND_ROWS)
                 band = np.zeros((len(some), BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
@@ -117,34 +118,29 @@ def signed_texts(docs: DataFrame) -> DataFrame:
 
 def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Those ``pairs`` (a, b) whose word runs, repeats counted, overlap by ``similarity`` or more."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for one, other in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, other))
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                kept.append(shared >= similarity * (len(x) + len(y) - shared))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
-
     one, other = (sets.select(F.col("node").alias(c), F.col("runs").alias(f"runs_{c}")) for c in "ab")
-    full = pairs.join(one, "a").join(other, "b").select("a", "b", "runs_a", "runs_b")
-    return full.mapInArrow(check, "a long, b long")
+    shared = F.size(F.array_intersect("runs_a", "runs_b"))
+    full = pairs.join(one, "a").join(other, "b").select("a", "b", shared.alias("shared"), (F.size("runs_a") + F.size("runs_b")).alias("both"))
+    return full.filter(F.col("shared") >= F.lit(similarity) * (F.col("both") - F.col("shared"))).select("a", "b")
 
 
-def run_sets(docs: DataFrame) -> DataFrame:
-    """``node, runs``: each text's word runs as hashes, the repeats of a run as hashes of their own."""
+def hashed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The word runs of each text (node, text) as hashes.
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs, doc, weight = weighted(*shingles(batch.column(1).to_pylist()))
+    Hashing takes many times the memory of the text, so ``TEXT_BYTES`` of text are hashed at a time.
+    """
+    for batch in batches:
+        for some in blocks(batch, 1, TEXT_BYTES):
+            runs, doc, weight = weighted(*shingles(some.column(1).to_pylist()))
             repeat = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
             each, owner = mixed(np.repeat(runs, weight) + repeat.astype(np.uint64)), np.repeat(doc, weight)
-            edges = np.searchsorted(owner, np.arange(len(batch) + 1))
-            sets = [each[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "runs"])
+            edges = np.searchsorted(owner, np.arange(len(some) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([some.column(0), pa.ListArray.from_arrays(edges, each.view(np.int64))], ["node", "runs"])
+
 
-    return docs.select(ROW, "text").mapInArrow(gather, "node long, runs binary")
+def run_sets(docs: DataFrame) -> DataFrame:
+    """``node, runs``: each text's word runs as hashes, the repeats of a run as hashes of their own."""
+    return docs.select(ROW, "text").mapInArrow(hashed_runs, "node long, runs array<long>")
 
 
 def run_counts(sets: DataFrame) -> np.ndarray:
@@ -153,8 +149,8 @@ def run_counts(sets: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CELLS, np.int64)
         for batch in batches:
-            for runs in batch.column(0):
-                np.add.at(cells, np.frombuffer(runs.as_buffer(), np.uint64) % np.uint64(CELLS), 1)
+            runs = batch.column(0).flatten().to_numpy().view(np.uint64)
+            cells += np.bincount((runs % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
         used = np.flatnonzero(cells)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(cells[used])], ["cell", "n"])
 
@@ -182,7 +178,7 @@ def rare_run_pairs(texts: DataFrame, similarity: float) -> DataFrame:
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                runs = np.frombuffer(batch.column(2)[i].as_buffer(), np.uint64)
+                runs = batch.column(2)[i].values.to_numpy().view(np.uint64)
                 order = np.lexsort((runs, counts[runs % np.uint64(CELLS)]))[: int(len(runs) * (1 - similarity) + 1e-6) + 1]
                 odd = np.bincount((runs % np.uint64(64 * len(PARITY))).astype(np.int64), minlength=64 * len(PARITY)) & 1
                 values = (batch.column(0)[i].as_py(), batch.column(1)[i].as_py(), len(runs), *np.packbits(odd.astype(np.uint8)).view(np.int64))

@@ -6,9 +6,11 @@ import hashlib
 import os
 import random
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -68,6 +70,18 @@ def test_rare_runs_lose_no_similar_pair(spark):
     assert want and {tuple(r) for r in found} == want
 
 
+def test_memory_of_hashing_does_not_grow_with_the_batch():
+    peaks = []
+    for count in (1000, 8000):
+        batch = pa.RecordBatch.from_pydict({"node": list(range(count)), "text": [prose(400, i) for i in range(count)]})
+        tracemalloc.start()
+        sizes = [len(runs) for some in near_dedup.hashed_runs(iter([batch])) for runs in some.column(1)]
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert sizes == [396] * count
+    assert peaks[1] < 1.5 * peaks[0]
+
+
 def test_signatures_agree_as_often_as_the_weighted_similarity():
     texts = ["a b c d e f " * 60, "a b c d e f " * 40] + [" ".join(WORDS[:300]), " ".join(WORDS[40:330])]
     signed = near_dedup.signatures(*near_dedup.weighted(*near_dedup.shingles(texts)), 4)
