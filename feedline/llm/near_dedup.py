@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedline.llm.chunk_table import blocks
 from feedline.llm.components import components
 from feedline.llm.rolling import PrefixHashes, mixed
-from feedline.llm.tables import ROW, numbered, read_table, without_dropped, written
+from feedline.llm.tables import ROW, file_rows, read_table, without_dropped, written
 
 WORDS = 5
 BANDS, BAND_ROWS = 36, 5
@@ -160,20 +160,15 @@ def run_counts(sets: DataFrame) -> np.ndarray:
     return cells
 
 
-def rare_run_pairs(texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of ``texts`` (node, component, runs) of two components that may be similar.
+def rare_runs(texts: DataFrame, counts: np.ndarray, similarity: float) -> DataFrame:
+    """The rarest word runs of ``texts`` (node, component, runs), enough for similar ones to share one.
 
     Two sets that overlap by ``similarity`` share one of their rarest members: with all members
     in one common order, the first that both have leaves enough others behind it in either set.
     Each text therefore offers only its first runs, rare ones before frequent ones, so copies of
     a passage that differ too much do not meet. The order rests on ``CELLS`` counts, however many
     texts there are; it affects the number of pairs and never loses one.
-
-    Texts that meet are compared by the parities of their runs in 512 cells first: every run that
-    only one of them has changes one parity, so sets with more different parities than similar
-    sets may have different runs are not similar.
     """
-    counts = run_counts(texts)
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,18 +182,48 @@ def rare_run_pairs(texts: DataFrame, similarity: float) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(runs[order].view(np.int64)), *same, rest], names)
 
     names = ["run", "node", "component", "size", *PARITY, "rest"]
-    offered = written(texts.select("node", "component", "runs").mapInArrow(first, ", ".join(f"{n} long" for n in names)), "offered")
-    apart = offered.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("run")
-    offered = written(offered.join(apart, "run"), "met")
-    other = offered.select("run", *(F.col(c).alias(f"other_{c}") for c in offered.columns[1:]))
+    return written(texts.select("node", "component", "runs").mapInArrow(first, ", ".join(f"{n} long" for n in names)), "offered")
+
+
+def run_hubs(offered: DataFrame) -> DataFrame:
+    """One of the texts of each run that texts of several components offer, another one for each run."""
+    hub = F.min_by(F.struct(*offered.columns[1:]), F.xxhash64("run", "node")).alias("hub")
+    runs = offered.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high"), hub)
+    return runs.filter("low < high").select("run", "hub.*")
+
+
+def meeting(offered: DataFrame, others: DataFrame, similarity: float) -> DataFrame:
+    """``a, b, different`` for texts of two components that offer the same run and may be similar.
+
+    They are compared by the parities of their runs in 512 cells: every run that only one of them
+    has changes one parity, so sets with more different parities than similar sets may have
+    different runs are not similar.
+    """
+    other = others.select("run", *(F.col(c).alias(f"other_{c}") for c in offered.columns[1:]))
     overlap = (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6
     different = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(f"other_{p}"))) for p in PARITY), F.lit(0))
     most = (F.col("size") + F.col("other_size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
     met = offered.join(other, "run").filter(
-        (F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component")) & (F.least("rest", "other_rest") >= overlap)
-        & (different <= most)
+        (F.col("component") != F.col("other_component")) & (F.least("rest", "other_rest") >= overlap) & (different <= most)
     )
-    return met.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+    return met.select(F.col("node").alias("a"), F.col("other_node").alias("b"), different.alias("different"))
+
+
+def nearest_pairs(offered: DataFrame, similarity: float) -> DataFrame:
+    """Each text with the one, among the hubs of its runs, whose parities differ least."""
+    near = meeting(offered, run_hubs(offered), similarity)
+    return near.groupBy("a").agg(F.min(F.struct("different", "b")).alias("x")).select("a", "x.b")
+
+
+def all_pairs(offered: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of two components that share an offered run and may be similar."""
+    apart = written(offered.join(run_hubs(offered).select("run"), "run"), "met")
+    return meeting(apart, apart, similarity).filter("a < b").select("a", "b").distinct()
+
+
+def rare_run_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of ``texts`` (node, component, runs) of two components that may be similar."""
+    return all_pairs(rare_runs(texts, run_counts(texts), similarity), similarity)
 
 
 def joined_components(names: DataFrame, links: DataFrame) -> DataFrame:
@@ -218,9 +243,9 @@ def near_groups(rows: DataFrame, similarity: float = 0.8, rounds: int = 2) -> Da
     one until the end. Texts that share a signature band are candidates. In each of the first
     ``rounds`` rounds every band offers one text, and each text is compared with those few of another
     component that its bands offer most often. This joins large groups without comparing all
-    their pairs. After that, texts that still share a band with another component are compared
-    wherever they share one of their rarest runs, which every similar pair does, so no link
-    is left out. Texts without words are alike only if equal. An empty table gives an empty result.
+    their pairs. After that, texts that still share a band with another component are linked to the
+    nearest text that shares one of their rarest runs. What is still apart then is compared wherever
+    it shares such a run, which every similar pair does, so no link is left out. Texts without words are alike only if equal. An empty table gives an empty result.
     """
     signed = written(signed_texts(rows), "signed")
     nodes = signed.groupBy("digest").agg(F.min(ROW).alias("node"), F.first("bands").alias("bands"), F.first("runs").alias("size"))
@@ -244,7 +269,11 @@ def near_groups(rows: DataFrame, similarity: float = 0.8, rounds: int = 2) -> Da
             best = met.toDF("a", "b", "n").groupBy("a").agg(F.sort_array(F.collect_list(F.struct("n", "b")), False).alias("best"))
             pairs = best.select("a", F.explode(F.slice("best", 1, COMPARED)).alias("x")).select("a", "x.b")
         else:
-            pairs = rare_run_pairs(named.select("node", "component").distinct().join(sets, "node"), similarity)
+            texts = named.select("node", "component").distinct().join(sets, "node")
+            offered = rare_runs(texts, run_counts(sets), similarity)
+            nearest = written(similar(nearest_pairs(offered, similarity), sets, similarity), "similar")
+            names = joined_components(names, nearest)
+            pairs = all_pairs(offered.drop("component").join(names, "node").select(offered.columns), similarity)
         names = joined_components(names, written(similar(pairs, sets, similarity), "similar"))
     named = signed.select(ROW, "doc_id", "digest").join(nodes.select("digest", "node"), "digest").join(names, "node", "left")
     named = written(named.select(ROW, "doc_id", F.coalesce("component", "node").alias("component")), "classes")
@@ -257,8 +286,7 @@ def near_groups(rows: DataFrame, similarity: float = 0.8, rounds: int = 2) -> Da
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its class of near copies, and whether it is the one that stays."""
-    docs = numbered(read_table(spark, tables_dir, "documents").select("doc_id", "text"), "near")
-    return near_groups(docs).drop(ROW)
+    return near_groups(file_rows(read_table(spark, tables_dir, "documents"), "doc_id", "text")).drop(ROW)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedline.llm import chat_format, decontamination, exact_dedup, html_text, near_dedup, packing, quality, repeated_text, secrets, sharding
-from feedline.llm.tables import ROW
+from feedline.llm.tables import ROW, file_rows
 
 DOCS = "doc_id long, text string, lang string, digest string"
 RANDOM = random.Random(5)
@@ -70,6 +70,17 @@ def test_rare_runs_lose_no_similar_pair(spark):
     assert want and {tuple(r) for r in found} == want
 
 
+def test_file_rows_keep_their_numbers_in_every_read(spark, tmp_path):
+    spark.range(0, 3000, 1, 7).selectExpr("id % 2 AS doc_id", "CAST(id AS string) AS text").write.parquet(str(tmp_path / "docs"))
+    reads = []
+    for split_bytes in ("128m", "1k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        reads.append({r.text: r[ROW] for r in file_rows(spark.read.parquet(str(tmp_path / "docs")), "doc_id", "text").collect()})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(256 * 1024 * 1024))
+    assert reads[0] == reads[1]
+    assert len(set(reads[0].values())) == 3000
+
+
 def test_memory_of_hashing_does_not_grow_with_the_batch():
     peaks = []
     for count in (1000, 8000):
